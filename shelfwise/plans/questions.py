@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog_stats as cs
+from shelfwise.operators import graph
 from shelfwise.operators import intended as iv
 from shelfwise.operators import questions as q
 from shelfwise.operators import reports as rp
@@ -161,3 +162,11 @@ def column_missing_profile(spark, tables_dir):
 
 def approx_heavy_publishers(spark, tables_dir, share: float = 0.01):
     return cs.approx_heavy_publishers(_books(spark, tables_dir), share)
+
+
+def same_work_groups(spark, tables_dir):
+    return graph.same_work_groups(_books(spark, tables_dir))
+
+
+def coauthor_groups(spark, tables_dir):
+    return graph.coauthor_groups(_books(spark, tables_dir))
