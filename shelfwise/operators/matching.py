@@ -1,0 +1,73 @@
+"""Which searched keywords appear inside which stored titles.
+
+Substring search of many keywords in many titles is a cross product when
+written as a join condition.  Instead every task scans its titles once
+with an Aho-Corasick automaton over the keywords (linear in the title
+length whatever the number of keywords) and counts matches per keyword
+before anything is shuffled.  The keywords reach the executors as a
+broadcast in chunks of bounded size; a larger keyword set simply takes
+more passes over the titles.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.functions.folding import fold
+from shelfwise.functions.text import is_blank, normalize_keyword
+
+MAX_KEYWORDS_PER_PASS = 200_000
+
+
+def _count_matches(keywords_bc):
+    def run(batches):
+        import ahocorasick
+        import pandas as pd
+
+        automaton = ahocorasick.Automaton()
+        by_form: dict[str, list[str]] = {}
+        for kw in keywords_bc.value:
+            form = fold(kw)
+            if form:
+                by_form.setdefault(form, []).append(kw)
+        for form, kws in by_form.items():
+            automaton.add_word(form, kws)
+        if by_form:
+            automaton.make_automaton()
+        counts: dict[str, int] = {}
+        for pdf in batches:
+            if not by_form:
+                continue
+            for title in pdf["book_title"].dropna():
+                hit = {id(v): v for _, v in automaton.iter(fold(title))}
+                for kws in hit.values():
+                    for kw in kws:
+                        counts[kw] = counts.get(kw, 0) + 1
+        if counts:
+            yield pd.DataFrame({"keyword": pd.Series(list(counts), dtype=object),
+                                "matching_titles": pd.Series(list(counts.values()), dtype="int64")})
+    return run
+
+
+def keyword_title_matches(search_log: DataFrame, books: DataFrame,
+                          max_keywords_per_pass: int = MAX_KEYWORDS_PER_PASS) -> DataFrame:
+    """Per normalised keyword: searches, and stored titles containing it
+    (ignoring case and accents)."""
+    spark = books.sparkSession
+    kws = search_log.where(~is_blank("keyword")).groupBy(
+        normalize_keyword("keyword").alias("keyword")).agg(F.count(F.lit(1)).alias("searches"))
+    passes = max(1, math.ceil(kws.count() / max_keywords_per_pass))
+    kws = kws.withColumn("_pass", F.pmod(F.xxhash64("keyword"), F.lit(passes)))
+    titles = books.select("book_title")
+    found = None
+    for p in range(passes):
+        chunk = [r["keyword"] for r in kws.where(F.col("_pass") == p).select("keyword").collect()]
+        bc = spark.sparkContext.broadcast(chunk)
+        part = titles.mapInPandas(_count_matches(bc), "keyword string, matching_titles bigint")
+        found = part if found is None else found.unionByName(part)
+    totals = found.groupBy("keyword").agg(F.sum("matching_titles").alias("matching_titles"))
+    return kws.join(totals, "keyword", "left").select(
+        "keyword", "searches", F.coalesce(F.col("matching_titles"), F.lit(0)).alias("matching_titles"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog_stats as cs
+from shelfwise.operators import classify, matching
 from shelfwise.operators import graph
 from shelfwise.operators import intended as iv
 from shelfwise.operators import questions as q
 from shelfwise.operators import reports as rp
-from shelfwise.sources.tables import catalog_books
+from shelfwise.plans.store import TableStore
+from shelfwise.sources.tables import catalog_books, search_log
 
 
 def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,3 +172,15 @@ def same_work_groups(spark, tables_dir):
 
 def coauthor_groups(spark, tables_dir):
     return graph.coauthor_groups(_books(spark, tables_dir))
+
+
+def keyword_title_matches(spark, tables_dir):
+    return matching.keyword_title_matches(search_log(spark, tables_dir), _books(spark, tables_dir))
+
+
+def infer_missing_categories(spark, tables_dir, store: TableStore | None = None):
+    """Predict missing categories; the held-out accuracy of the same
+    training recipe is written to the ``category_model_metrics`` table."""
+    books = _books(spark, tables_dir)
+    (store or TableStore(spark)).replace("category_model_metrics", classify.held_out_accuracy(books))
+    return classify.infer_missing_categories(books)
