@@ -11,9 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+from shelfwise.operators.sql import books
 
 
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+def reference_sql(name: str) -> str:
+    """The statement for ``name``: its .sql file, or a composed constant."""
+    path = resources.files(__package__).joinpath(f"{name}.sql")
+    if path.is_file():
+        return path.read_text()
+    return getattr(books, name.upper())
