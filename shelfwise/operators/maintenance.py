@@ -74,7 +74,7 @@ def books_history(records: DataFrame,
                  ty.to_amount(F.col("saleInfo.listPrice.amount")).alias("amount_listPrice"),
                  ty.to_amount(F.col("saleInfo.retailPrice.amount")).alias("amount_retailPrice"),
                  ty.to_count(F.col("volumeInfo.ratingsCount")).alias("ratingsCount")).alias("v"))
-    order = [F.col("fetched_at").asc(), F.col("record_id").asc()]
+    order = ["fetched_at", "record_id"]
     r = seq.bucketize(r, "book_id", "fetched_at", rows_per_bucket)
     r = seq.with_previous(r, "book_id", order, "v")
     r = r.withColumn("_starts", F.col("_prev").isNull() | ~F.col("v").eqNullSafe(F.col("_prev")))
@@ -99,7 +99,7 @@ def price_changes(records: DataFrame,
         ty.to_amount(F.col("saleInfo.retailPrice.amount")).alias("price"),
         F.coalesce(F.col("saleInfo.retailPrice.currencyCode"), F.lit("NA")).alias("currency"))
     r = r.where(F.col("price").isNotNull())
-    order = [F.col("fetched_at").asc(), F.col("record_id").asc()]
+    order = ["fetched_at", "record_id"]
     r = seq.bucketize(r, "book_id", "fetched_at", rows_per_bucket)
     r = seq.with_previous(r, "book_id", order, "price", "old_price")
     return r.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price"))).select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -37,17 +37,18 @@ def bucketize(df: DataFrame, key: str, ts: str,
     return out.withColumn("_bucket", bucket.cast("long")).drop("_lo", "_w")
 
 
-def _window(key: str, order: Sequence[Column]) -> Window:
-    return Window.partitionBy(key, "_bucket").orderBy(*order)
+def _window(key: str, order: Sequence[str]) -> Window:
+    return Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc() for c in order])
 
 
-def with_previous(df: DataFrame, key: str, order: Sequence[Column], value: str,
+def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str,
                   out: str = "_prev") -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key in
-    ``order`` (null for a key's first row).  ``df`` must be bucketized."""
+    ascending ``order`` columns (null for a key's first row).  ``df`` must
+    be bucketized."""
     w = _window(key, order)
     x = df.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    order_struct = F.struct(*[c for c in order])
+    order_struct = F.struct(*[F.col(c) for c in order])
     last = (x.where(F.col("_bucket") > 0).groupBy(key, "_bucket")
             .agg(F.max_by(value, order_struct).alias("_last")))
     before = last.select(key, "_bucket", F.lag("_last").over(
@@ -57,14 +58,16 @@ def with_previous(df: DataFrame, key: str, order: Sequence[Column], value: str,
         .drop("_carry", "_first")
 
 
-def with_running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str,
+def with_running_count(df: DataFrame, key: str, order: Sequence[str], flag: str,
                        out: str = "_running") -> DataFrame:
     """Add ``out``: how many rows of the key up to and including this one
-    (in ``order``) have ``flag`` true.  ``df`` must be bucketized."""
+    (in ascending ``order`` columns) have ``flag`` true (nulls count as
+    false).  ``df`` must be bucketized."""
     w = _window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = df.withColumn(out, F.sum(F.col(flag).cast("long")).over(w))
+    as_long = F.coalesce(F.col(flag).cast("long"), F.lit(0))
+    x = df.withColumn(out, F.sum(as_long).over(w))
     totals = (x.where(F.col("_bucket") > 0).groupBy(key, "_bucket")
-              .agg(F.sum(F.col(flag).cast("long")).alias("_t")))
+              .agg(F.sum(as_long).alias("_t")))
     offsets = totals.select(key, "_bucket", F.sum("_t").over(
         Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_offset"))
