@@ -75,12 +75,12 @@ def books_history(records: DataFrame,
                  ty.to_amount(F.col("saleInfo.retailPrice.amount")).alias("amount_retailPrice"),
                  ty.to_count(F.col("volumeInfo.ratingsCount")).alias("ratingsCount")).alias("v"))
     order = ["fetched_at", "record_id"]
-    r = seq.bucketize(r, "book_id", "fetched_at", rows_per_bucket)
-    r = seq.with_previous(r, "book_id", order, "v")
+    r, split = seq.bucketize(r, "book_id", "fetched_at", rows_per_bucket)
+    r = seq.with_previous(r, "book_id", order, "v", split=split)
     r = r.withColumn("_starts", F.col("_prev").isNull() | ~F.col("v").eqNullSafe(F.col("_prev")))
     # A book's first record always starts a version; a null previous value
     # only occurs there because the tracked struct itself is never null.
-    r = seq.with_running_count(r, "book_id", order, "_starts", "version")
+    r = seq.with_running_count(r, "book_id", order, "_starts", "version", split=split)
     starts = r.where("_starts").select("book_id", F.col("version").cast("int"),
                                        F.col("fetched_at").alias("valid_from"), "v")
     nxt = starts.select("book_id", (F.col("version") - 1).alias("version"),
@@ -100,8 +100,8 @@ def price_changes(records: DataFrame,
         F.coalesce(F.col("saleInfo.retailPrice.currencyCode"), F.lit("NA")).alias("currency"))
     r = r.where(F.col("price").isNotNull())
     order = ["fetched_at", "record_id"]
-    r = seq.bucketize(r, "book_id", "fetched_at", rows_per_bucket)
-    r = seq.with_previous(r, "book_id", order, "price", "old_price")
+    r, split = seq.bucketize(r, "book_id", "fetched_at", rows_per_bucket)
+    r = seq.with_previous(r, "book_id", order, "price", "old_price", split=split)
     return r.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price"))).select(
         "book_id", F.col("fetched_at").alias("changed_at"), "old_price",
         F.col("price").alias("new_price"), "currency")

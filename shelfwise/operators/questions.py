@@ -59,7 +59,9 @@ def top_publishers(books: DataFrame) -> DataFrame:
     """Publishers whose book count equals the largest count of a named
     publisher; the 'NA' group is returned too when it ties."""
     g = ci_group(books, ["publisher"])
-    best = _one_row(g.where(_not_na("_k0")).agg(F.max("n").alias("_m")))
+    # A conditional max keeps both uses of ``g`` identical, so the grouping
+    # shuffle is computed once and reused.
+    best = _one_row(g.agg(F.max(F.when(_not_na("_k0"), F.col("n"))).alias("_m")))
     return g.join(best, g["n"] == best["_m"]).select(
         "publisher", F.col("n").alias("publisher_count"))
 

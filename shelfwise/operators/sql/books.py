@@ -187,3 +187,92 @@ SELECT coalesce(b.book_id, s.book_id) AS book_id,
        CASE WHEN b.book_id IS NOT NULL AND s.book_id IS NOT NULL
             THEN list_filter([{_DIFFS}], lambda x: x IS NOT NULL) ELSE [] END AS changed_columns
 FROM ({LATEST_BOOKS}) b FULL OUTER JOIN catalog_books s ON b.book_id = s.book_id"""
+
+
+# --- Loads from landed JSON pages -------------------------------------------
+
+# DuckDB structure of one volume item; every leaf is read as text.
+ITEM_STRUCTURE = (
+    '[{"id": "VARCHAR", "volumeInfo": {"title": "VARCHAR", "subtitle": "VARCHAR", '
+    '"authors": ["VARCHAR"], "publisher": "VARCHAR", "publishedDate": "VARCHAR", '
+    '"description": "VARCHAR", "industryIdentifiers": [{"type": "VARCHAR", "identifier": "VARCHAR"}], '
+    '"readingModes": {"text": "VARCHAR", "image": "VARCHAR"}, "pageCount": "VARCHAR", '
+    '"categories": ["VARCHAR"], "language": "VARCHAR", "imageLinks": {"thumbnail": "VARCHAR"}, '
+    '"ratingsCount": "VARCHAR", "averageRating": "VARCHAR"}, '
+    '"saleInfo": {"country": "VARCHAR", "saleability": "VARCHAR", "isEbook": "VARCHAR", '
+    '"listPrice": {"amount": "VARCHAR", "currencyCode": "VARCHAR"}, '
+    '"retailPrice": {"amount": "VARCHAR", "currencyCode": "VARCHAR"}, "buyLink": "VARCHAR"}}]'
+)
+
+USABLE_PAGE = ("http_status = 200 AND body IS NOT NULL AND "
+               "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)")
+
+_PLAN = f"""
+SELECT search_id, CAST(o AS INTEGER) AS start_index FROM (
+  SELECT search_id, unnest(range(0, total_requested, page_size)) AS o FROM search_log
+  WHERE {strip('keyword')} <> '' AND total_requested > 0 AND page_size > 0)"""
+
+_INCOMPLETE = f"""
+SELECT DISTINCT pl.search_id FROM ({_PLAN}) pl
+JOIN (SELECT DISTINCT search_id FROM fetch_pages) l USING (search_id)
+LEFT JOIN (SELECT DISTINCT search_id, start_index FROM fetch_pages WHERE {USABLE_PAGE}) c
+  ON c.search_id = pl.search_id AND c.start_index = pl.start_index
+WHERE c.search_id IS NULL"""
+
+
+def page_volumes(page_filter: str = "true") -> str:
+    """Items of distinct usable pages matching ``page_filter``, shaped like volume records."""
+    return f"""
+SELECT page_id, search_id, search_key, fetched_at, CAST(i AS INTEGER) AS item_pos,
+       arr[i + 1].id AS id, arr[i + 1].volumeInfo AS volumeInfo, arr[i + 1].saleInfo AS saleInfo
+FROM (SELECT *, unnest(range(CAST(coalesce(len(arr), 0) AS BIGINT))) AS i FROM (
+        SELECT *, from_json(json_extract(body, '$.items'), '{ITEM_STRUCTURE}') AS arr
+        FROM (SELECT DISTINCT * FROM fetch_pages) WHERE {USABLE_PAGE} AND ({page_filter})))"""
+
+
+PAGE_ORDER = "fetched_at, page_id, item_pos"
+
+LOAD_BOOKS_FROM_PAGES = books_from(page_volumes(f"search_id NOT IN ({_INCOMPLETE})"), PAGE_ORDER)
+
+STREAM_BOOKS_FROM_PAGES = books_from(page_volumes(), PAGE_ORDER)
+
+
+def refresh(keywords: list[str]) -> str:
+    """Books of the latest search of each keyword (list order wins), for
+    searches that are complete; searches landed as records or pages."""
+    wanted = " UNION ALL ".join(f"SELECT '{k}' AS keyword, {i} AS kw_pos" for i, k in enumerate(keywords))
+    chosen = f"""
+SELECT search_id, w.keyword, min(kw_pos) OVER (PARTITION BY w.keyword) AS kw_pos
+FROM search_log s JOIN ({wanted}) w ON s.keyword = w.keyword
+QUALIFY row_number() OVER (PARTITION BY w.keyword ORDER BY submitted_at DESC, search_id DESC) = 1"""
+    items = f"""
+SELECT c.kw_pos, c.keyword AS search_key, v.fetched_at, v.page_id AS o2, CAST(v.item_pos AS BIGINT) AS o3,
+       0 AS o4, v.id, v.volumeInfo, v.saleInfo
+FROM ({page_volumes()}) v JOIN ({chosen}) c USING (search_id)
+UNION ALL
+SELECT c.kw_pos, c.keyword, r.fetched_at, r.start_index, r.item_pos, r.record_id, r.id, r.volumeInfo, r.saleInfo
+FROM ({DISTINCT_RECORDS}) r JOIN ({chosen}) c USING (search_id)"""
+    return books_from(items, "kw_pos, fetched_at, o2, o3, o4")
+
+
+REFRESH_KEYWORD = refresh(["data"])
+REFRESH_KEYWORD_LIST = refresh(["data", "poetry"])
+
+
+# --- Hourly counts with arrival-order lateness --------------------------------
+
+_LATENESS = """
+WITH r AS (SELECT * FROM volume_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+w AS (SELECT record_id, search_key, fetched_at, arrived_at,
+             max(fetched_at) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING
+                                   AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 2 HOUR AS watermark,
+             date_trunc('hour', fetched_at) AS window_start
+      FROM r),
+x AS (SELECT *, coalesce(window_start + INTERVAL 1 HOUR <= watermark, false) AS late FROM w)"""
+
+STREAM_LATE_RECORDS = _LATENESS + """
+SELECT record_id, search_key, fetched_at, arrived_at, watermark FROM x WHERE late"""
+
+STREAM_KEYWORD_HOURLY_COUNTS = _LATENESS + f"""
+SELECT lower({strip('search_key')}) AS keyword, window_start, count(*) AS records
+FROM x WHERE NOT late AND {strip('search_key')} <> '' GROUP BY 1, 2"""

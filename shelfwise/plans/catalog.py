@@ -109,7 +109,7 @@ def _items_of(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFr
     """
     ids = chosen.select("search_id")
     fetch = tables.fetch_pages(spark, tables_dir).join(ids, "search_id", "left_semi")
-    classified = pg.classify_pages(fetch)
+    classified = pg.parse_bodies(pg.classify_pages(fetch))
     log = tables.search_log(spark, tables_dir).join(ids, "search_id", "left_semi")
     incomplete = pg.incomplete_searches(log, fetch, classified)
     if not incomplete.isEmpty():

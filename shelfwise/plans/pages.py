@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ def books_from_pages(search_log: DataFrame, fetch_pages: DataFrame,
                      hold_back_incomplete: bool = True) -> dict[str, DataFrame]:
     """Books, quarantine, incomplete-search and rejected-item frames from
     landed pages (nothing written)."""
-    classified = pg.classify_pages(fetch_pages)
+    # Validate and decode each body once; the outputs below all read this
+    # persisted, body-free frame instead of parsing the JSON again.
+    classified = pg.parse_bodies(pg.classify_pages(fetch_pages)).persist(StorageLevel.MEMORY_AND_DISK)
     incomplete = pg.incomplete_searches(search_log, fetch_pages, classified)
     usable = pg.usable_pages(classified)
     if hold_back_incomplete:
@@ -58,6 +61,7 @@ def books_from_pages(search_log: DataFrame, fetch_pages: DataFrame,
         "quarantine": pg.quarantine(classified),
         "incomplete": incomplete,
         "rejects": vol.rejected(items, ("page_id", "item_pos", "search_id")),
+        "classified": classified,
     }
 
 
@@ -73,7 +77,9 @@ def load_books_from_pages(spark: SparkSession, tables_dir: str,
     store.replace(QUARANTINE_TABLE, out["quarantine"])
     store.replace(INCOMPLETE_TABLE, out["incomplete"])
     store.replace(ITEM_REJECTS_TABLE, out["rejects"])
-    return store.replace("books", out["books"])
+    books = store.replace("books", out["books"])
+    out["classified"].unpersist()
+    return books
 
 
 def daily_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

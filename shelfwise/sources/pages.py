@@ -69,13 +69,22 @@ def usable_pages(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("usable")).drop("usable", "reason")
 
 
+def parse_bodies(classified: DataFrame) -> DataFrame:
+    """Decode the body of every usable page once, with the fixed page
+    schema (JSON numbers and booleans arrive as their text), and drop the
+    raw text.  Unusable pages keep a null ``_body``."""
+    parsed = F.when(F.col("usable"), F.from_json("body", schema.PAGE_BODY))
+    return classified.withColumn("_body", parsed).drop("body")
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """Every volume item of usable pages, with its page and 0-based position.
 
-    Bodies are decoded with the fixed page schema; JSON numbers and booleans
-    arrive as their text.  Pages without items give no rows.
+    Accepts raw pages (``body``) or pages already decoded by
+    ``parse_bodies`` (``_body``).  Pages without items give no rows.
     """
-    parsed = pages.withColumn("_body", F.from_json("body", schema.PAGE_BODY))
+    parsed = pages if "_body" in pages.columns else \
+        pages.withColumn("_body", F.from_json("body", schema.PAGE_BODY))
     return parsed.select(
         "page_id", "search_id", "search_key", "start_index", "fetched_at",
         F.posexplode(F.col("_body.items")).alias("item_pos", "item")) \

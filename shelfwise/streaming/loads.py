@@ -9,6 +9,7 @@ point gives the same final rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,12 @@ def records_batch_writer(out: BatchTables):
 def pages_batch_writer(out: BatchTables):
     """foreachBatch function loading books from a batch of landed pages."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = pg.classify_pages(batch)
+        classified = pg.parse_bodies(pg.classify_pages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         out.write("quarantine", batch_id, pg.quarantine(classified))
         items = pg.page_items(pg.usable_pages(classified))
         books = vol.books_from_volumes(items, [F.col(c).asc() for c in pg.PAGE_ARRIVAL])
         out.write("books", batch_id, _new_books(out, batch_id, books))
+        classified.unpersist()
     return write
 
 

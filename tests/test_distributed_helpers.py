@@ -18,7 +18,8 @@ def test_bucketed_previous_equals_plain_lag(spark):
             for i, k in enumerate(["hot"] * 200 + ["warm"] * 20 + [f"c{j}" for j in range(30)])]
     df = spark.createDataFrame(data, "k string, ts timestamp, rid long, v int")
     order = ["ts", "rid"]
-    b = sequences.bucketize(df, "k", "ts", rows_per_bucket=7)
+    b, split = sequences.bucketize(df, "k", "ts", rows_per_bucket=7)
+    assert split
     assert b.where("k = 'hot'").select("_bucket").distinct().count() > 5
     got = sequences.with_previous(b, "k", order, "v", "prev")
     got = sequences.with_running_count(got.withColumn("f", F.col("v") == 2), "k", order, "f", "run")
