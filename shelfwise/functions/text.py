@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ WHITESPACE_CLASS = (
 _EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 
 # Collation used wherever the catalogue compares text ignoring case and accents.
-CI_AI = "UNICODE_CI_AI"
+# Setting SHELFWISE_COLLATION=UTF8_BINARY in the environment makes grouping
+# exact (and hash-based) instead.
+CI_AI = os.environ.get("SHELFWISE_COLLATION", "UNICODE_CI_AI")
 
 
 def _col(c) -> Column:

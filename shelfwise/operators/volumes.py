@@ -48,11 +48,17 @@ def _joined(c: Column) -> Column:
 
 
 def book_columns(volume_info: str = "volumeInfo", sale_info: str = "saleInfo",
-                 search_key: str = "search_key", id_col: str = "id") -> list[Column]:
+                 search_key: str = "search_key", id_col: str = "id",
+                 retail_from_list: bool = False) -> list[Column]:
     """The 26 raw book columns of a volume frame, in table order, untyped
-    texts defaulted to 'NA' and numbers and flags typed leniently."""
+    texts defaulted to 'NA' and numbers and flags typed leniently.
+
+    ``retail_from_list=True`` reproduces the classic loader, which stored the
+    list amount as the retail amount; by default the real retail amount is kept.
+    """
     v = F.col(volume_info)
     s = F.col(sale_info)
+    retail_amount = s["listPrice"]["amount"] if retail_from_list else s["retailPrice"]["amount"]
     isbn13 = F.get(F.filter(v["industryIdentifiers"], lambda i: i["type"] == F.lit("ISBN_13")), 0)
     return [
         trimmed_id(id_col).alias("book_id"),
@@ -76,7 +82,7 @@ def book_columns(volume_info: str = "volumeInfo", sale_info: str = "saleInfo",
         ty.to_flag(s["isEbook"]).alias("isEbook"),
         ty.to_amount(s["listPrice"]["amount"]).alias("amount_listPrice"),
         _text(s["listPrice"]["currencyCode"]).alias("currencyCode_listPrice"),
-        ty.to_amount(s["retailPrice"]["amount"]).alias("amount_retailPrice"),
+        ty.to_amount(retail_amount).alias("amount_retailPrice"),
         _text(s["retailPrice"]["currencyCode"]).alias("currencyCode_retailPrice"),
         _text(s["buyLink"]).alias("buyLink"),
         _text(F.substring(v["publishedDate"], 1, 4)).alias("year"),
@@ -93,6 +99,12 @@ def flatten(volumes: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFra
     return volumes.where(has_id()).select(*keep, *book_columns())
 
 
+def drop_exact_duplicates(books: DataFrame) -> DataFrame:
+    """Drop rows equal in every book column (first-arrival dedup on the id
+    subsumes this in the loads)."""
+    return books.dropDuplicates([c for c in books.columns if c != "authors"] or None)
+
+
 def clean_texts(books: DataFrame) -> DataFrame:
     """Scrub titles, subtitles, descriptions and publishers."""
     return books.withColumns({
@@ -129,8 +141,9 @@ def keep_first_arrival(records: DataFrame, order: Sequence[str] = RECORD_ARRIVAL
                          "book_id", [F.col(c).asc() for c in order])
 
 
-def books_from_volumes(volumes: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def books_from_volumes(volumes: DataFrame, order: Sequence[Column | str],
+                       retail_from_list: bool = False) -> DataFrame:
     """Books from a volume frame: first item per trimmed id in ``order``,
     flattened, cleaned and conformed."""
     first = first_per_key(volumes.where(has_id()).withColumn("_bid", trimmed_id()), "_bid", order)
-    return conform(clean_texts(first.select(*book_columns())))
+    return conform(clean_texts(first.select(*book_columns(retail_from_list=retail_from_list))))

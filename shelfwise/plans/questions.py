@@ -184,3 +184,7 @@ def infer_missing_categories(spark, tables_dir, store: TableStore | None = None)
     books = _books(spark, tables_dir)
     (store or TableStore(spark)).replace("category_model_metrics", classify.held_out_accuracy(books))
     return classify.infer_missing_categories(books)
+
+
+def publisher_aliases(spark, tables_dir):
+    return cs.publisher_aliases(_books(spark, tables_dir))

@@ -124,3 +124,36 @@ def test_conform_cuts_to_stored_widths(spark):
     df = vol.conform(books_with(spark, search_key=long, book_title="t" * 600))
     r = df.first()
     assert len(r["search_key"]) == 50 and len(r["book_title"]) == 500
+
+
+def test_retail_price_is_real_unless_asked_for_list(spark):
+    # Made-up volume record for the test: list 40, retail 28.
+    item = (1, "data", "a1", None, {"country": "US", "saleability": "FOR_SALE", "isEbook": "true",
+                                     "listPrice": {"amount": "40", "currencyCode": "USD"},
+                                     "retailPrice": {"amount": "28", "currencyCode": "USD"}, "buyLink": None})
+    vols = _volumes(spark, [item])
+    real = vol.books_from_volumes(vols, ["record_id"]).first()
+    classic = vol.books_from_volumes(vols, ["record_id"], retail_from_list=True).first()
+    assert real["amount_retailPrice"] == Decimal("28.00")
+    assert classic["amount_retailPrice"] == Decimal("40.00")
+
+
+def test_only_one_price_keeps_that_price(spark):
+    item = (1, "data", "a1", None, {"country": None, "saleability": None, "isEbook": None,
+                                     "listPrice": None, "retailPrice": {"amount": "9.5", "currencyCode": "EUR"},
+                                     "buyLink": None})
+    row = vol.books_from_volumes(_volumes(spark, [item]), ["record_id"]).first()
+    assert row["amount_listPrice"] is None and row["amount_retailPrice"] == Decimal("9.50")
+    assert row["currencyCode_listPrice"] == "NA" and row["currencyCode_retailPrice"] == "EUR"
+
+
+def test_first_arrival_trims_but_keeps_case(spark):
+    rows = [(1, "k", " a1", None, None), (2, "k", "a1", None, None), (3, "k", "A1", None, None)]
+    got = vol.books_from_volumes(_volumes(spark, rows), ["record_id"]).select("book_id").collect()
+    assert sorted(r["book_id"] for r in got) == ["A1", "a1"]
+
+
+def test_drop_exact_duplicates(spark):
+    from tests_support import books_with
+    b = books_with(spark, book_title="x")
+    assert vol.drop_exact_duplicates(b.unionByName(b)).count() == 1

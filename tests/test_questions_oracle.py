@@ -17,7 +17,7 @@ QUESTIONS = [
     "format_summary", "best_rated_publishers", "top_authors", "coauthored_books",
     "same_author_year_books", "consecutive_year_authors", "keyword_format_summary",
     "keyword_top_publishers", "duplicate_isbn_books", "price_stats_by_currency",
-    "category_year_counts", "approx_heavy_publishers",
+    "category_year_counts", "approx_heavy_publishers", "publisher_aliases",
 ]
 
 
