@@ -98,9 +98,8 @@ def approx_heavy_publishers(books: DataFrame, share: float = 0.01) -> DataFrame:
     costs no more than a sketch at any scale.
     """
     g = ci_group(books, ["publisher"]).where(_not_na("_k0"))
-    total = F.broadcast(books.agg(F.count(F.lit(1)).alias("_total")))
-    return g.join(total, F.col("n") > F.col("_total") * share).select(
-        "publisher", F.col("n").alias("approx_count"))
+    total = books.agg(F.count(F.lit(1))).scalar()
+    return g.where(F.col("n") > total * share).select("publisher", F.col("n").alias("approx_count"))
 
 
 def publisher_aliases(books: DataFrame) -> DataFrame:

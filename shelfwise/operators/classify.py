@@ -24,7 +24,9 @@ def labelled(books: DataFrame) -> DataFrame:
         .withColumn("_label", F.col("categories"))
 
 
-def pipeline(num_features: int = 1 << 18) -> Pipeline:
+def pipeline(num_features: int = 1 << 16) -> Pipeline:
+    """Model size is labels x features doubles; 2^16 hashed terms keep the
+    broadcast model small while leaving collisions rare."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
@@ -51,11 +53,10 @@ def held_out_accuracy(books: DataFrame, seed: int = 7) -> DataFrame:
     train, test = data.randomSplit([0.8, 0.2], seed)
     model = pipeline().fit(train)
     scored = _decoded(model, test)
-    majority = test.groupBy("_label").count().agg(F.max("count").alias("_m"))
+    majority = test.groupBy("_label").count().agg(F.max("count")).scalar()
     acc = scored.agg(F.count(F.lit(1)).alias("test_books"),
                      F.avg((F.col("predicted_category") == F.col("_label")).cast("double")).alias("accuracy"))
-    return acc.crossJoin(F.broadcast(majority)).select(
-        "test_books", "accuracy", (F.col("_m") / F.col("test_books")).alias("majority_share"))
+    return acc.select("test_books", "accuracy", (majority / F.col("test_books")).alias("majority_share"))
 
 
 def infer_missing_categories(books: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def best_rated_publishers(books: DataFrame) -> DataFrame:
     g = ci_group(books, ["publisher"], {"s": F.col("averageRating"),
                                         "c": F.col("averageRating").isNotNull().cast("long")})
     g = g.where(_not_na("_k0") & (F.col("c") > 0)).withColumn("_mean", mean_of(F.col("s"), F.col("c")))
-    best = F.broadcast(g.agg(F.max("_mean").alias("_best")))
-    return g.join(best, g["_mean"] == best["_best"]).select(
+    best = g.agg(F.max("_mean")).scalar()
+    return g.where(F.col("_mean") == best).select(
         F.col("publisher").alias("PUBLISHER"),
         F.round("_mean", 6).cast("decimal(14,6)").alias("AVERAGE_RATING"))
 

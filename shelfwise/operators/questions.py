@@ -11,7 +11,7 @@ aggregate in Spark.  Every grouped question therefore first aggregates on
 the exact text (a hash aggregate with map-side combine that shrinks the
 data to one row per distinct spelling), and only then merges spellings
 under the collation.  Global thresholds (largest count, mean rating) are
-one-row aggregates joined back with a broadcast of that single row.
+scalar subqueries: one small aggregate job whose value the filter reads.
 """
 
 from __future__ import annotations
@@ -27,11 +27,6 @@ def _not_na(c: str) -> Column:
     return ~F.coalesce(tx.ci_equals(c, "NA"), F.lit(False))
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    """Mark a single-row aggregate for broadcast; its size is one row."""
-    return F.broadcast(df)
-
-
 def ci_group(df: DataFrame, keys: list[str], sums: dict[str, Column] | None = None,
              shown_prefix: str = "") -> DataFrame:
     """Group rows on ``keys`` ignoring case and accents.
@@ -60,17 +55,16 @@ def top_publishers(books: DataFrame) -> DataFrame:
     publisher; the 'NA' group is returned too when it ties."""
     g = ci_group(books, ["publisher"])
     # A conditional max keeps both uses of ``g`` identical, so the grouping
-    # shuffle is computed once and reused.
-    best = _one_row(g.agg(F.max(F.when(_not_na("_k0"), F.col("n"))).alias("_m")))
-    return g.join(best, g["n"] == best["_m"]).select(
-        "publisher", F.col("n").alias("publisher_count"))
+    # shuffle is computed once and reused by the scalar subquery.
+    best = g.agg(F.max(F.when(_not_na("_k0"), F.col("n")))).scalar()
+    return g.where(F.col("n") == best).select("publisher", F.col("n").alias("publisher_count"))
 
 
 def publishers_of_top_rated_books(books: DataFrame) -> DataFrame:
     """One row per book at the highest rating of all with a named publisher."""
-    top = _one_row(books.agg(F.max("averageRating").alias("_r")))
-    return books.join(top, books["averageRating"] == top["_r"]).where(_not_na("publisher")) \
-        .select(F.col("publisher").alias("PUBLISHER"), F.col("_r").alias("AVERAGE_RATING"))
+    top = books.agg(F.max("averageRating")).scalar()
+    return books.where((F.col("averageRating") == top) & _not_na("publisher")) \
+        .select(F.col("publisher").alias("PUBLISHER"), F.col("averageRating").alias("AVERAGE_RATING"))
 
 
 def most_expensive_books(books: DataFrame, k: int = 5) -> DataFrame:
@@ -136,13 +130,17 @@ def many_author_books(books: DataFrame, more_than: int = 3) -> DataFrame:
 
 
 def above_average_ratings_count(books: DataFrame) -> DataFrame:
-    """Books rated more often than the mean rating count (exact comparison)."""
-    stats = _one_row(books.agg(F.sum(F.col("ratingsCount").cast("decimal(38,0)")).alias("_s"),
-                               F.count("ratingsCount").alias("_n")))
+    """Books rated more often than the mean rating count.
+
+    Compared exactly: count * n > sum, with the sum and n of all non-null
+    counts from one scalar subquery.
+    """
+    stats = books.agg(F.struct(F.sum(F.col("ratingsCount").cast("decimal(38,0)")).alias("s"),
+                               F.count("ratingsCount").alias("n"))).scalar()
     count = F.col("ratingsCount").cast("decimal(38,0)")
-    return books.join(stats, (stats["_n"] > 0)
-                      & (count * stats["_n"].cast("decimal(20,0)") > stats["_s"])) \
-        .select(F.col("book_title").alias("BOOKS"), F.col("ratingsCount").alias("RATINGS_COUNT"))
+    keep = (stats["n"] > 0) & (count * stats["n"].cast("decimal(20,0)") > stats["s"])
+    return books.where(keep).select(F.col("book_title").alias("BOOKS"),
+                                    F.col("ratingsCount").alias("RATINGS_COUNT"))
 
 
 def repeated_titles(books: DataFrame, more_than: int = 2) -> DataFrame:
@@ -221,13 +219,13 @@ def rating_outliers(books: DataFrame, sigmas: int = 2) -> DataFrame:
     (n*r - S)^2 * (n - 1) > k^2 * n * (n*Q - S^2).
     """
     r100 = (F.col("averageRating") * 100).cast("decimal(38,0)")
-    stats = _one_row(books.agg(F.count("averageRating").alias("_n"),
-                               F.sum(r100).alias("_s"), F.sum(r100 * r100).alias("_q")))
-    n = F.col("_n").cast("decimal(38,0)")
-    dev = n * r100 - F.col("_s")
-    var = n * F.col("_q") - F.col("_s") * F.col("_s")
-    cond = (F.col("_n") >= 2) & (dev * dev * (n - 1) > var * n * (sigmas * sigmas))
-    return books.join(stats, cond).select(
+    stats = books.agg(F.struct(F.count("averageRating").alias("n"), F.sum(r100).alias("s"),
+                               F.sum(r100 * r100).alias("q"))).scalar()
+    n = stats["n"].cast("decimal(38,0)")
+    dev = n * r100 - stats["s"]
+    var = n * stats["q"] - stats["s"] * stats["s"]
+    keep = (stats["n"] >= 2) & (dev * dev * (n - 1) > var * n * (sigmas * sigmas))
+    return books.where(keep).select(
         F.col("book_title").alias("BOOKS"), F.col("averageRating").alias("AVERAGE_RATING"),
         F.col("ratingsCount").alias("RATINGS_COUNT"))
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_root
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
@@ -24,6 +26,7 @@ def bucketize(df: DataFrame, key: str, ts: str,
     ``rows_per_bucket`` rows, a time-range number that never decreases as
     ``ts`` grows.  Also tells whether any key was split, so scans can skip
     stitching bucket edges when none was."""
+    checkpoint_root(df.sparkSession)
     micros = F.unix_micros(F.col(ts))
     hot = (df.groupBy(key)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schema
 from shelfwise.functions.text import is_blank, normalize_keyword
-from shelfwise.session import scratch_path
+from shelfwise.session import checkpoint_root, scratch_path
 from shelfwise.sources.tables import table_path
 from shelfwise.streaming.batches import BatchTables
 from shelfwise.streaming.loads import landing_stream
@@ -42,6 +42,7 @@ def max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     folded in, so no task sees more than its own range.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     key = F.unix_micros(F.col(order))
     ranged = df.withColumn("_o", key).repartitionByRange(n, "_o") \
         .withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
