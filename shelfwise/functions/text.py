@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 # Characters treated as white space when stripping: the Unicode White_Space
 # set plus the four information separators U+001C..U+001F, i.e. what
-# Python's str.strip() removes.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# Python's str.strip() removes, in code-point order.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 
 # Collation used wherever the catalogue compares text ignoring case and accents.
 # Setting SHELFWISE_COLLATION=UTF8_BINARY in the environment makes grouping
@@ -27,8 +27,9 @@ def _col(c) -> Column:
 
 
 def ustrip(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim,
+    no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c) -> Column:
