@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.clock import utc_day
 from shelfwise.functions.text import is_blank, normalize_keyword
 
 
@@ -19,7 +20,7 @@ def keyword_variants(search_log: DataFrame) -> DataFrame:
 def daily_search_activity(search_log: DataFrame) -> DataFrame:
     """Per UTC day: searches, blank searches, distinct keywords and records asked for."""
     blank = is_blank("keyword")
-    return search_log.groupBy(F.to_date("submitted_at").alias("day")).agg(
+    return search_log.groupBy(utc_day("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(blank).alias("blank_searches"),
         F.count_distinct(F.when(~blank, normalize_keyword("keyword"))).alias("distinct_keywords"),
@@ -31,13 +32,13 @@ def daily_fetch_errors(classified: DataFrame, incomplete: DataFrame) -> DataFram
     """Per UTC day of fetch: requests, HTTP errors, malformed bodies, and
     incomplete searches counted on the day of their first fetch."""
     pages = classified.select("page_id", "search_id", "fetched_at", "reason")
-    per_day = pages.groupBy(F.to_date("fetched_at").alias("day")).agg(
+    per_day = pages.groupBy(utc_day("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("reason") == "http_error").alias("http_errors"),
         F.count_if(F.col("reason") == "malformed").alias("malformed"))
     first = pages.groupBy("search_id").agg(F.min("fetched_at").alias("_first"))
     inc = first.join(incomplete.select("search_id"), "search_id", "left_semi") \
-        .groupBy(F.to_date("_first").alias("day")).agg(F.count(F.lit(1)).alias("incomplete_searches"))
+        .groupBy(utc_day("_first").alias("day")).agg(F.count(F.lit(1)).alias("incomplete_searches"))
     return per_day.join(inc, "day", "left").select(
         "day", "requests", "http_errors", "malformed",
         F.coalesce(F.col("incomplete_searches"), F.lit(0)).cast("bigint").alias("incomplete_searches"))

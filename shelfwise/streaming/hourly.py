@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schema
+from shelfwise.functions.clock import utc_hour_start
 from shelfwise.functions.text import is_blank, normalize_keyword
 from shelfwise.session import checkpoint_root, scratch_path
 from shelfwise.sources.tables import table_path
@@ -65,7 +66,7 @@ def hourly_batch_writer(out: BatchTables):
         if carried is not None:
             rows = rows.withColumn("_before", F.greatest("_before", F.lit(carried)))
         rows = rows.withColumn("watermark", F.col("_before") - F.expr(DELAY)) \
-            .withColumn("window_start", F.date_trunc("hour", "fetched_at"))
+            .withColumn("window_start", utc_hour_start("fetched_at"))
         late = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"), F.lit(False))
         rows = rows.withColumn("_late", late).checkpoint(eager=True)
         out.write("late", batch_id, rows.where("_late").select(
