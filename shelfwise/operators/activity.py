@@ -42,3 +42,19 @@ def daily_fetch_errors(classified: DataFrame, incomplete: DataFrame) -> DataFram
     return per_day.join(inc, "day", "left").select(
         "day", "requests", "http_errors", "malformed",
         F.coalesce(F.col("incomplete_searches"), F.lit(0)).cast("bigint").alias("incomplete_searches"))
+
+
+def arrival_delays(records: DataFrame, late_after_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of fetch: delivered records (each record_id once), those
+    landing more than ``late_after_seconds`` after their fetch, and the
+    approximate median, 95th percentile and exact maximum delay in seconds."""
+    r = records.dropDuplicates(["record_id"]).select(
+        "fetched_at", ((F.unix_micros("arrived_at") - F.unix_micros("fetched_at")) / 1e6).alias("_delay"))
+    g = r.groupBy(utc_day("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
+        F.percentile_approx("_delay", [0.5, 0.95], accuracy).alias("_q"),
+        F.max("_delay").alias("max_delay_seconds"))
+    return g.select("day", "records", "late_records",
+                    F.col("_q")[0].alias("p50_delay_seconds"), F.col("_q")[1].alias("p95_delay_seconds"),
+                    "max_delay_seconds")

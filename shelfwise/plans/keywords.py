@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import activity
 from shelfwise.operators import keywords as kw
 from shelfwise.sources import tables
 
@@ -26,3 +27,7 @@ def search_result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.approx_price_quantiles(tables.volume_records(spark, tables_dir))
+
+
+def arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.arrival_delays(tables.volume_records(spark, tables_dir))

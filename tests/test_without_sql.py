@@ -136,3 +136,25 @@ def test_keyword_title_matches_in_chunks(spark):
     many = sorted(map(tuple, matching.keyword_title_matches(
         tables.search_log(spark, d), tables.catalog_books(spark, d), max_keywords_per_pass=7).collect()))
     assert one == many
+
+
+def test_arrival_delays_against_pandas(spark):
+    from shelfwise.plans import keywords as kw_jobs
+    d = sf("0.1")
+    pdf = tables.volume_records(spark, d).select("record_id", "fetched_at", "arrived_at").toPandas()
+    pdf = pdf.drop_duplicates("record_id")
+    pdf["delay"] = (pdf["arrived_at"] - pdf["fetched_at"]).dt.total_seconds()
+    pdf["day"] = pdf["fetched_at"].dt.tz_convert("UTC").dt.date if pdf["fetched_at"].dt.tz is not None \
+        else pdf["fetched_at"].dt.date
+    got = {r["day"]: r for r in kw_jobs.arrival_delays(spark, d).collect()}
+    assert set(got) == set(pdf["day"])
+    for day, g in pdf.groupby("day"):
+        r = got[day]
+        vals = sorted(g["delay"])
+        n = len(vals)
+        assert r["records"] == n and r["late_records"] == int((g["delay"] > 3600).sum())
+        assert abs(r["max_delay_seconds"] - vals[-1]) < 1e-6
+        for q, v in ((0.5, r["p50_delay_seconds"]), (0.95, r["p95_delay_seconds"])):
+            lo = sum(x < v - 1e-9 for x in vals)
+            hi = sum(x <= v + 1e-9 for x in vals)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
