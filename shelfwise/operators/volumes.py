@@ -102,7 +102,7 @@ def flatten(volumes: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFra
 def drop_exact_duplicates(books: DataFrame) -> DataFrame:
     """Drop rows equal in every book column (first-arrival dedup on the id
     subsumes this in the loads)."""
-    return books.dropDuplicates([c for c in books.columns if c != "authors"] or None)
+    return books.dropDuplicates([c for c in books.columns if c != "authors"])
 
 
 def clean_texts(books: DataFrame) -> DataFrame:
