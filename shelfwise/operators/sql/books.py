@@ -276,3 +276,17 @@ SELECT record_id, search_key, fetched_at, arrived_at, watermark FROM x WHERE lat
 STREAM_KEYWORD_HOURLY_COUNTS = _LATENESS + f"""
 SELECT lower({strip('search_key')}) AS keyword, window_start, count(*) AS records
 FROM x WHERE NOT late AND {strip('search_key')} <> '' GROUP BY 1, 2"""
+
+
+def _field_row(name: str, path: str, typed: str) -> str:
+    return (f"SELECT '{name}' AS field, count({path}) AS present, "
+            f"count(*) FILTER (WHERE {path} IS NOT NULL AND {typed} IS NULL) AS bad FROM ({DISTINCT_RECORDS})")
+
+
+NUMERIC_FIELD_REJECTS = "\nUNION ALL\n".join([
+    _field_row("pageCount", "volumeInfo.pageCount", count("volumeInfo.pageCount")),
+    _field_row("ratingsCount", "volumeInfo.ratingsCount", count("volumeInfo.ratingsCount")),
+    _field_row("averageRating", "volumeInfo.averageRating", amount("volumeInfo.averageRating")),
+    _field_row("listPrice.amount", "saleInfo.listPrice.amount", amount("saleInfo.listPrice.amount")),
+    _field_row("retailPrice.amount", "saleInfo.retailPrice.amount", amount("saleInfo.retailPrice.amount")),
+])

@@ -147,3 +147,28 @@ def books_from_volumes(volumes: DataFrame, order: Sequence[Column | str],
     flattened, cleaned and conformed."""
     first = first_per_key(volumes.where(has_id()).withColumn("_bid", trimmed_id()), "_bid", order)
     return conform(clean_texts(first.select(*book_columns(retail_from_list=retail_from_list))))
+
+
+# Numeric leaves of a volume record, as named in data-quality reports.
+NUMERIC_FIELDS = {
+    "pageCount": ("volumeInfo.pageCount", "count"),
+    "ratingsCount": ("volumeInfo.ratingsCount", "count"),
+    "averageRating": ("volumeInfo.averageRating", "amount"),
+    "listPrice.amount": ("saleInfo.listPrice.amount", "amount"),
+    "retailPrice.amount": ("saleInfo.retailPrice.amount", "amount"),
+}
+
+
+def numeric_field_rejects(records: DataFrame) -> DataFrame:
+    """Per numeric field: values present, and present values that are not a
+    finite decimal number or do not fit the stored type.  Always one row
+    per field, from a single pass over the records (each record_id once)."""
+    r = records.dropDuplicates(["record_id"])
+    aggs, pairs = [], []
+    for i, (name, (path, kind)) in enumerate(NUMERIC_FIELDS.items()):
+        raw = F.col(path)
+        typed = ty.to_count(raw) if kind == "count" else ty.to_amount(raw)
+        aggs += [F.count(raw).alias(f"_p{i}"), F.count_if(raw.isNotNull() & typed.isNull()).alias(f"_b{i}")]
+        pairs.append(f"'{name}', _p{i}, _b{i}")
+    wide = r.agg(*aggs)
+    return wide.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (field, present, bad)")

@@ -69,3 +69,8 @@ def load_books_from_records(spark: SparkSession, tables_dir: str,
     records = tables.volume_records(spark, tables_dir)
     store.replace(REJECTS_TABLE, vol.rejected(records))
     return store.replace(BOOKS_TABLE, books_from_records(records))
+
+
+def numeric_field_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present and unusable values per numeric field of the volume landing."""
+    return vol.numeric_field_rejects(tables.volume_records(spark, tables_dir))
