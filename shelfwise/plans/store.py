@@ -18,6 +18,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Keeps output files at a size readers can split and prune well.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def default_root(spark: SparkSession) -> str:
     """Tables live under the session's warehouse folder unless told otherwise."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise"
@@ -65,7 +69,7 @@ class TableStore:
         """Write ``df`` as the new version of ``name``; returns the stored rows."""
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
         return self.spark.read.parquet(path)
 
     def ensure(self, name: str, initial: DataFrame) -> DataFrame:
@@ -78,4 +82,4 @@ class TableStore:
         if path is None:
             self.replace(name, df)
         else:
-            df.write.mode("append").parquet(path)
+            df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)

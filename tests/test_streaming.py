@@ -11,10 +11,10 @@ from shelfwise.streaming import hourly, loads
 from shelfwise.streaming.batches import BatchTables
 
 
-def _split_landing(spark, folder, parts):
-    """Write the odd records as several landing files in arrival order."""
-    records = tables.volume_records(spark, odd())
-    micros = records.withColumn("_us", F.unix_micros("arrived_at"))
+def _split_landing(spark, folder, parts, table="volume_records", order="arrived_at"):
+    """Write an odd table as several landing files in ``order``."""
+    records = tables.read_table(spark, odd(), table)
+    micros = records.withColumn("_us", F.unix_micros(order))
     cuts = micros.approxQuantile("_us", [i / parts for i in range(1, parts)], 0.0)
     edges = [None] + cuts + [None]
     for i in range(parts):
@@ -73,3 +73,39 @@ def test_hourly_counts_and_late_rows_cover_all_first_deliveries(spark, tmp_path)
     assert late.join(counted, "record_id", "left_anti").count() == 0
     again = hourly.run_hourly(spark, odd(), root)
     assert again.read("seen", hourly.SEEN_SCHEMA).count() == distinct
+
+
+def test_hourly_counts_across_batches_and_restarts(spark, tmp_path):
+    from oracle import assert_same, duck
+    from shelfwise.operators.sql import reference_sql
+    from shelfwise.streaming.hourly import COUNTS_SCHEMA, LATE_SCHEMA, hourly_batch_writer
+    staged = str(tmp_path / "staged")
+    _split_landing(spark, staged, 3)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = BatchTables(spark, str(tmp_path / "out"))
+    ckpt = str(tmp_path / "ckpt")
+    for i, f in enumerate(_files(staged)):
+        os.link(f, landing / f"records-{i}.parquet")
+        q = loads.start_load(spark, str(landing), schema.VOLUME_RECORDS, hourly_batch_writer(out), ckpt)
+        q.awaitTermination()
+    counts = out.read("counts", COUNTS_SCHEMA).groupBy("keyword", "window_start").agg(F.sum("records").alias("records"))
+    con = duck(odd())
+    assert_same(counts, con, reference_sql("stream_keyword_hourly_counts"))
+    assert_same(out.read("late", LATE_SCHEMA), con, reference_sql("stream_late_records"))
+
+
+def test_pages_stream_restart_equals_reference(spark, tmp_path):
+    from oracle import assert_same, duck
+    from shelfwise.operators.sql import reference_sql
+    staged = str(tmp_path / "staged")
+    _split_landing(spark, staged, 3, "fetch_pages", "fetched_at")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = BatchTables(spark, str(tmp_path / "out"))
+    ckpt = str(tmp_path / "ckpt")
+    for i, f in enumerate(_files(staged)):
+        os.link(f, landing / f"pages-{i}.parquet")
+        q = loads.start_load(spark, str(landing), schema.FETCH_PAGES, loads.pages_batch_writer(out), ckpt)
+        q.awaitTermination()
+    assert_same(out.read("books", schema.BOOKS), duck(odd()), reference_sql("stream_books_from_pages"))
