@@ -46,12 +46,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``dst`` of one orderable type."""
     checkpoint_root(edges.sparkSession)
     e = _symmetric(edges).checkpoint()
+    size = e.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
-            e = nxt
+        nxt_size = nxt.count()
+        # Both are sets of distinct edges: equal sizes and no new edge mean
+        # the round changed nothing, so every component is a star.
+        done = nxt_size == size and nxt.exceptAll(e).isEmpty()
+        e, size = nxt, nxt_size
+        if done:
             break
-        e = nxt
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component")) \
