@@ -23,7 +23,7 @@ from shelfwise.functions.text import is_blank, normalize_keyword
 from shelfwise.session import checkpoint_root, scratch_path
 from shelfwise.sources.tables import table_path
 from shelfwise.streaming.batches import BatchTables
-from shelfwise.streaming.loads import landing_stream
+from shelfwise.streaming.loads import MAX_FILES_PER_TRIGGER, landing_stream
 
 DELAY = "INTERVAL 2 HOURS"
 COUNTS_SCHEMA = "keyword string, window_start timestamp, records bigint"
@@ -83,7 +83,8 @@ def hourly_batch_writer(out: BatchTables):
 def run_hourly(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> BatchTables:
     root = output_root or scratch_path(spark, "hourly")
     out = BatchTables(spark, f"{root}/tables")
-    source = landing_stream(spark, table_path(tables_dir, "volume_records"), schema.VOLUME_RECORDS)
+    source = landing_stream(spark, table_path(tables_dir, "volume_records"), schema.VOLUME_RECORDS,
+                            MAX_FILES_PER_TRIGGER)
     query = source.writeStream.foreachBatch(hourly_batch_writer(out)) \
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()

@@ -20,6 +20,10 @@ from shelfwise.sources import pages as pg
 from shelfwise.sources.tables import table_path
 from shelfwise.streaming.batches import BatchTables
 
+# Upper bound on landing files per micro-batch, so a backfill runs as many
+# bounded batches instead of one that holds the whole landing.
+MAX_FILES_PER_TRIGGER = 1000
+
 REJECT_SCHEMA = "record_id bigint, search_id bigint, reason string"
 QUARANTINE_SCHEMA = "page_id bigint, search_id bigint, start_index int, http_status int, reason string"
 
@@ -68,7 +72,7 @@ def landing_stream(spark: SparkSession, source_path: str, source_schema,
 
 
 def start_load(spark: SparkSession, source_path: str, source_schema, writer, checkpoint: str,
-               available_now: bool = True, max_files_per_trigger: int | None = None):
+               available_now: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER):
     """Start a load over the landing with progress kept in ``checkpoint``."""
     source = landing_stream(spark, source_path, source_schema, max_files_per_trigger)
     stream = source.writeStream.foreachBatch(writer) \
