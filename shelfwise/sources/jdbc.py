@@ -36,7 +36,10 @@ def id_range_predicates(bounds: list[str]) -> list[str]:
     return preds
 
 
-DEFAULT_BOUNDS = list("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz")[1::4]
+# Split points for the parallel read: digits and lower-case letters only, which
+# sort the same under binary and case-insensitive collations, so the ranges
+# partition the ids whatever the database's collation.
+DEFAULT_BOUNDS = ["2", "4", "6", "8", "b", "d", "f", "h", "j", "l", "n", "p", "r", "t", "v", "x"]
 
 
 def write_books(books: DataFrame, url: str, table: str, properties: dict,
