@@ -10,24 +10,30 @@ from shelfwise.sources import tables
 
 
 def volumes_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword: searches, records, distinct volumes and fetch time range."""
     return kw.volumes_per_keyword(tables.volume_records(spark, tables_dir))
 
 
 def approx_distinct_volumes_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword, a HyperLogLog++ estimate of its distinct volumes."""
     return kw.approx_distinct_volumes(tables.volume_records(spark, tables_dir))
 
 
 def keyword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared volumes and Jaccard similarity of keyword pairs whose results intersect."""
     return kw.keyword_overlap(tables.volume_records(spark, tables_dir))
 
 
 def search_result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volumes added, removed and kept between each keyword's last two searches."""
     return kw.search_result_changes(tables.volume_records(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per retail currency: exact count, approximate median and 90th percentile."""
     return kw.approx_price_quantiles(tables.volume_records(spark, tables_dir))
 
 
 def arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily landing latency of volume records."""
     return activity.arrival_delays(tables.volume_records(spark, tables_dir))
