@@ -37,11 +37,20 @@ def _author_names(books: DataFrame) -> DataFrame:
 
 
 def top_authors(books: DataFrame, k: int = 3) -> DataFrame:
-    """The k individual authors with the most books."""
-    names = _author_names(books)
-    g = ci_group(names, ["author"])
-    return g.orderBy(F.col("n").desc(), F.col("author").asc()).limit(k) \
-        .select("author", F.col("n").alias("book_count"))
+    """The k individual authors with the most books.
+
+    A book counts once per name, names compared ignoring case and accents;
+    each name is shown as its smallest spelling anywhere in the catalogue.
+    """
+    per_book = books.select(F.explode(F.array_distinct(F.transform("authors", lambda a: tx.ci(a))))
+                            .alias("_n")).where(F.col("_n").isNotNull())
+    counts = ci_group(per_book.select(F.collate("_n", "UTF8_BINARY").alias("author")), ["author"])
+    spellings = books.select(F.explode("authors").alias("author")).where(F.col("author").isNotNull()) \
+        .groupBy("author").agg(F.lit(1).alias("_one")) \
+        .groupBy(tx.ci("author").alias("_k0")).agg(F.min("author").alias("_shown"))
+    named = counts.join(spellings, "_k0")
+    return named.orderBy(F.col("n").desc(), F.col("_shown").asc()).limit(k) \
+        .select(F.col("_shown").alias("author"), F.col("n").alias("book_count"))
 
 
 def coauthored_books(books: DataFrame, more_than: int = 3) -> DataFrame:

@@ -135,8 +135,8 @@ def test_ranked_publishers_number_every_row(spark):
 
 def test_top_authors_counts_individual_names(spark):
     b = make_books(spark, [{"authors": ["Ann", "Bo"]}, {"authors": ["ann"]}, {"authors": ["Bo", "Bo"]},
-                           {"authors": []}, {"authors": None}])
-    assert rows(iv.top_authors(b)) == [("Ann", 2), ("Bo", 2)]
+                           {"authors": []}, {"authors": None}, {"authors": ["ánn", "ANN", "Cy"]}])
+    assert rows(iv.top_authors(b)) == [("ANN", 3), ("Bo", 2), ("Cy", 1)]
 
 
 def test_category_year_counts_split(spark):
