@@ -37,23 +37,27 @@ def max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows whose ``order`` is
     strictly smaller.
 
-    Rows are range-partitioned on ``order`` (equal values share a
-    partition); a running maximum runs inside each partition and the
-    maxima of all earlier partitions (one row per partition, broadcast) are
-    folded in, so no task sees more than its own range.
+    Rows sharing an ``order`` instant share the answer, so the scan runs on
+    one row per distinct instant (a map-side-combined aggregate): those
+    rows are range-partitioned, a running maximum runs inside each
+    partition, and the maxima of all earlier partitions (one row per
+    partition, broadcast) are folded in.  The answers join back on the
+    instant, so many rows at one instant never land in one task.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
-    key = F.unix_micros(F.col(order))
-    ranged = df.withColumn("_o", key).repartitionByRange(n, "_o") \
+    keyed = df.withColumn("_o", F.unix_micros(F.col(order)))
+    instants = keyed.groupBy("_o").agg(F.max(value).alias("_m"))
+    ranged = instants.repartitionByRange(n, "_o") \
         .withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
-    inside = F.max(value).over(Window.partitionBy("_p").orderBy("_o")
-                               .rangeBetween(Window.unboundedPreceding, -1))
-    per_part = ranged.groupBy("_p").agg(F.max(value).alias("_pm"))
+    inside = F.max("_m").over(Window.partitionBy("_p").orderBy("_o")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    per_part = ranged.groupBy("_p").agg(F.max("_m").alias("_pm"))
     earlier = per_part.select("_p", F.max("_pm").over(
         Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
-    return ranged.withColumn("_inside", inside).join(F.broadcast(earlier), "_p") \
-        .withColumn(out, F.greatest("_inside", "_prior")).drop("_o", "_p", "_inside", "_prior")
+    answers = ranged.withColumn("_inside", inside).join(F.broadcast(earlier), "_p") \
+        .select("_o", F.greatest("_inside", "_prior").alias(out))
+    return keyed.join(answers, "_o").drop("_o")
 
 
 def hourly_batch_writer(out: BatchTables):
