@@ -58,3 +58,30 @@ def arrival_delays(records: DataFrame, late_after_seconds: int = 3600, accuracy:
     return g.select("day", "records", "late_records",
                     F.col("_q")[0].alias("p50_delay_seconds"), F.col("_q")[1].alias("p95_delay_seconds"),
                     "max_delay_seconds")
+
+
+def search_landing_report(plan: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per landed search: planned pages, responses by outcome, offsets that
+    needed a retry, pages covered by a usable response, whether the search
+    is complete, and its fetch time range (each page_id counted once)."""
+    per_offset = classified.groupBy("search_id", "start_index").agg(
+        F.count(F.lit(1)).alias("_responses"), F.max(F.col("usable").cast("int")).alias("_ok"))
+    offsets = per_offset.join(plan.select("search_id", "start_index", F.lit(1).alias("_planned")),
+                              ["search_id", "start_index"], "left")
+    by_offset = offsets.groupBy("search_id").agg(
+        F.count_if(F.col("_responses") > 1).alias("retried_offsets"),
+        F.count_if((F.col("_ok") == 1) & F.col("_planned").isNotNull()).alias("covered_pages"))
+    planned = plan.groupBy("search_id").agg(F.count(F.lit(1)).alias("planned_pages"))
+    pages = classified.groupBy("search_id").agg(
+        F.min("search_key").alias("search_key"),
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("reason") == "http_error").alias("http_errors"),
+        F.count_if(F.col("reason") == "malformed").alias("malformed"),
+        F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"))
+    report = pages.join(by_offset, "search_id").join(planned, "search_id", "left") \
+        .withColumn("planned_pages", F.coalesce(F.col("planned_pages"), F.lit(0)))
+    return report.select(
+        "search_id", "search_key", "planned_pages", "responses", "http_errors", "malformed",
+        "retried_offsets", "covered_pages",
+        (F.col("covered_pages") == F.col("planned_pages")).alias("complete"),
+        "first_fetched", "last_fetched")

@@ -99,3 +99,10 @@ def keyword_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_search_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily search counts."""
     return activity.daily_search_activity(tables.search_log(spark, tables_dir))
+
+
+def search_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed search: pages planned, responses by outcome, retries, coverage."""
+    classified = pg.classify_pages(tables.fetch_pages(spark, tables_dir))
+    plan = pg.plan_page_requests(tables.search_log(spark, tables_dir))
+    return activity.search_landing_report(plan, classified)
