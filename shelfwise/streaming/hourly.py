@@ -7,9 +7,10 @@ earlier micro-batch), minus two hours.  A row whose clock hour of
 late-records output instead of the counts.  Only the first delivery of a
 record_id counts.
 
-The carried state (the largest ``fetched_at`` so far and the record ids
-already seen) is kept in exactly-once batch tables, so a restart after a
-stop neither loses nor double counts rows.
+Record ids already seen live in the streaming state store (stateful
+deduplication upstream of ``foreachBatch``); the largest ``fetched_at`` so
+far is kept in an exactly-once batch table.  A restart after a stop
+therefore neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ DELAY = "INTERVAL 2 HOURS"
 COUNTS_SCHEMA = "keyword string, window_start timestamp, records bigint"
 LATE_SCHEMA = ("record_id bigint, search_key string, fetched_at timestamp, "
                "arrived_at timestamp, watermark timestamp")
-SEEN_SCHEMA = "record_id bigint"
-PROGRESS_SCHEMA = "max_fetched timestamp"
+PROGRESS_SCHEMA = "max_fetched timestamp, on_time bigint"
 
 
 def max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
@@ -60,11 +60,17 @@ def max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     return keyed.join(answers, "_o").drop("_o")
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """The first delivery of every record_id, kept by Structured Streaming's
+    stateful deduplication: seen ids live in the checkpointed state store,
+    so each micro-batch only looks up its own keys."""
+    return stream.select("record_id", "search_key", "fetched_at", "arrived_at").dropDuplicates(["record_id"])
+
+
 def hourly_batch_writer(out: BatchTables):
+    """foreachBatch function over first deliveries (see ``first_deliveries``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = out.read("seen", SEEN_SCHEMA, before=batch_id)
-        rows = batch.select("record_id", "search_key", "fetched_at", "arrived_at") \
-            .dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
+        rows = batch
         carried = out.read("progress", PROGRESS_SCHEMA, before=batch_id).agg(F.max("max_fetched")).first()[0]
         rows = max_before(rows, "arrived_at", "fetched_at", "_before")
         if carried is not None:
@@ -79,8 +85,8 @@ def hourly_batch_writer(out: BatchTables):
         out.write("counts", batch_id, counted.groupBy(
             normalize_keyword("search_key").alias("keyword"), "window_start")
             .agg(F.count(F.lit(1)).alias("records")))
-        out.write("seen", batch_id, rows.select("record_id"))
-        out.write("progress", batch_id, rows.agg(F.max("fetched_at").alias("max_fetched")))
+        out.write("progress", batch_id, rows.agg(F.max("fetched_at").alias("max_fetched"),
+                                                 F.count_if(~F.col("_late")).alias("on_time")))
     return write
 
 
@@ -89,7 +95,7 @@ def run_hourly(spark: SparkSession, tables_dir: str, output_root: str | None = N
     out = BatchTables(spark, f"{root}/tables")
     source = landing_stream(spark, table_path(tables_dir, "volume_records"), schema.VOLUME_RECORDS,
                             MAX_FILES_PER_TRIGGER)
-    query = source.writeStream.foreachBatch(hourly_batch_writer(out)) \
+    query = first_deliveries(source).writeStream.foreachBatch(hourly_batch_writer(out)) \
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     return out

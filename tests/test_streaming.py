@@ -66,13 +66,16 @@ def test_replayed_batch_writes_once(spark, tmp_path):
 def test_hourly_counts_and_late_rows_cover_all_first_deliveries(spark, tmp_path):
     root = str(tmp_path / "hourly")
     out = hourly.run_hourly(spark, odd(), root)
-    late = out.read("late", hourly.LATE_SCHEMA)
-    counted = out.read("seen", hourly.SEEN_SCHEMA)
     distinct = tables.volume_records(spark, odd()).select("record_id").distinct().count()
-    assert counted.count() == distinct
-    assert late.join(counted, "record_id", "left_anti").count() == 0
+
+    def covered(tables_out):
+        late = tables_out.read("late", hourly.LATE_SCHEMA)
+        on_time = tables_out.read("progress", hourly.PROGRESS_SCHEMA).agg(F.sum("on_time")).first()[0]
+        assert late.select("record_id").distinct().count() == late.count()
+        return late.count() + on_time
+    assert covered(out) == distinct
     again = hourly.run_hourly(spark, odd(), root)
-    assert again.read("seen", hourly.SEEN_SCHEMA).count() == distinct
+    assert covered(again) == distinct
 
 
 def test_hourly_counts_across_batches_and_restarts(spark, tmp_path):
@@ -87,7 +90,9 @@ def test_hourly_counts_across_batches_and_restarts(spark, tmp_path):
     ckpt = str(tmp_path / "ckpt")
     for i, f in enumerate(_files(staged)):
         os.link(f, landing / f"records-{i}.parquet")
-        q = loads.start_load(spark, str(landing), schema.VOLUME_RECORDS, hourly_batch_writer(out), ckpt)
+        source = hourly.first_deliveries(loads.landing_stream(spark, str(landing), schema.VOLUME_RECORDS))
+        q = source.writeStream.foreachBatch(hourly_batch_writer(out)).option("checkpointLocation", ckpt) \
+            .trigger(availableNow=True).start()
         q.awaitTermination()
     counts = out.read("counts", COUNTS_SCHEMA).groupBy("keyword", "window_start").agg(F.sum("records").alias("records"))
     con = duck(odd())
