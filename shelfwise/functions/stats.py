@@ -1,4 +1,4 @@
-"""Exact aggregate helpers.
+"""Exact mean helper.
 
 Means are computed from an exact sum and count with decimal division
 (at least 18 decimal places for the sizes a catalogue reaches), so rounding
@@ -11,20 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_sum(c) -> Column:
-    """Sum as a decimal: integer sums become decimal(20,0), money stays decimal."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast("decimal(20,2)"))
-
-
 def mean_of(total: Column, count: Column) -> Column:
     """``total / count`` with about 18 exact decimals; null when count is 0."""
     return F.when(count > 0, total.cast("decimal(20,2)") / count.cast("decimal(20,0)"))
-
-
-def round_half_up(x: Column, scale: int, to_type: str) -> Column:
-    return F.round(x, scale).cast(to_type)
-
-
-def round_half_even(x: Column, scale: int, to_type: str) -> Column:
-    return F.bround(x, scale).cast(to_type)

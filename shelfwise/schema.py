@@ -132,4 +132,3 @@ STORED_WIDTHS = {
     "saleability": 50,
 }
 
-TEXT_COLUMNS = [f.name for f in BOOKS.fields if isinstance(f.dataType, T.StringType)]
