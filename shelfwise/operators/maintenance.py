@@ -56,9 +56,13 @@ def compare(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _tracked_records(records: DataFrame) -> DataFrame:
-    """Each delivered record once, keyed by trimmed id."""
-    return records.where(vol.has_id()).dropDuplicates(["record_id"]) \
-        .withColumn("book_id", vol.trimmed_id())
+    """Records with a usable id, keyed by trimmed id.
+
+    Repeated deliveries of a record are identical rows that sort next to
+    each other, so they can neither start a version nor change a price;
+    no separate deduplication shuffle is needed.
+    """
+    return records.where(vol.has_id()).withColumn("book_id", vol.trimmed_id())
 
 
 def books_history(records: DataFrame,

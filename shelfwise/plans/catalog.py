@@ -119,8 +119,7 @@ def _items_of(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFr
     from_pages = pg.page_items(pg.usable_pages(classified)).select(
         *cols, F.col("page_id").alias("_o2"), F.col("item_pos").cast("long").alias("_o3"),
         F.lit(0).cast("long").alias("_o4"), F.lit(0).cast("long").alias("_o5"))
-    recs = tables.volume_records(spark, tables_dir).join(ids, "search_id", "left_semi") \
-        .dropDuplicates(["record_id"])
+    recs = tables.volume_records(spark, tables_dir).join(ids, "search_id", "left_semi")
     from_records = recs.select(
         *cols, F.col("start_index").cast("long").alias("_o2"), F.col("item_pos").cast("long").alias("_o3"),
         F.col("record_id").alias("_o4"), F.lit(0).cast("long").alias("_o5"))

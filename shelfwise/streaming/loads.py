@@ -36,7 +36,8 @@ def _new_books(out: BatchTables, batch_id: int, candidates: DataFrame) -> DataFr
 def records_batch_writer(out: BatchTables):
     """foreachBatch function loading books from a batch of volume records."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["record_id"])
+        # Repeated deliveries are identical rows, so the first-per-id pick
+        # below needs no separate deduplication.
         out.write("rejects", batch_id, vol.rejected(batch))
         books = vol.books_from_volumes(batch, [F.col("arrived_at").asc(), F.col("record_id").asc()])
         out.write("books", batch_id, _new_books(out, batch_id, books))
