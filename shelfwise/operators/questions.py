@@ -10,8 +10,10 @@ Grouping on a case- and accent-insensitive key runs as a sort-based
 aggregate in Spark.  Every grouped question therefore first aggregates on
 the exact text (a hash aggregate with map-side combine that shrinks the
 data to one row per distinct spelling), and only then merges spellings
-under the collation.  Global thresholds (largest count, mean rating) are
-scalar subqueries: one small aggregate job whose value the filter reads.
+under the collation.  A single global threshold (largest count, top
+rating) is a scalar subquery; questions needing several statistics (mean,
+deviation) compute them in one small aggregate job and filter with the
+resulting numbers, so the table is aggregated once, not once per use.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ from shelfwise.functions import text as tx
 from shelfwise.functions.stats import mean_of
 
 
+def _exact(value: int) -> Column:
+    """An exact integer literal of up to 38 digits."""
+    return F.lit(str(value)).cast("decimal(38,0)")
+
+
 def _not_na(c: str) -> Column:
     return ~F.coalesce(tx.ci_equals(c, "NA"), F.lit(False))
 
@@ -133,12 +140,12 @@ def above_average_ratings_count(books: DataFrame) -> DataFrame:
     """Books rated more often than the mean rating count.
 
     Compared exactly: count * n > sum, with the sum and n of all non-null
-    counts from one scalar subquery.
+    counts from one small aggregate job (two numbers).
     """
-    stats = books.agg(F.struct(F.sum(F.col("ratingsCount").cast("decimal(38,0)")).alias("s"),
-                               F.count("ratingsCount").alias("n"))).scalar()
+    total, n = books.agg(F.sum(F.col("ratingsCount").cast("decimal(38,0)")),
+                         F.count("ratingsCount")).first()
     count = F.col("ratingsCount").cast("decimal(38,0)")
-    keep = (stats["n"] > 0) & (count * stats["n"].cast("decimal(20,0)") > stats["s"])
+    keep = count * _exact(int(n)) > _exact(int(total)) if n else F.lit(False)
     return books.where(keep).select(F.col("book_title").alias("BOOKS"),
                                     F.col("ratingsCount").alias("RATINGS_COUNT"))
 
@@ -215,16 +222,19 @@ def avg_price_by_format(books: DataFrame) -> DataFrame:
 def rating_outliers(books: DataFrame, sigmas: int = 2) -> DataFrame:
     """Books rated more than ``sigmas`` sample standard deviations from the mean.
 
-    |r - m| > k*s is tested exactly on integer hundredths:
+    The count, sum and sum of squares of integer hundredths come from one
+    small aggregate job (three numbers), and |r - m| > k*s is tested exactly:
     (n*r - S)^2 * (n - 1) > k^2 * n * (n*Q - S^2).
     """
     r100 = (F.col("averageRating") * 100).cast("decimal(38,0)")
-    stats = books.agg(F.struct(F.count("averageRating").alias("n"), F.sum(r100).alias("s"),
-                               F.sum(r100 * r100).alias("q"))).scalar()
-    n = stats["n"].cast("decimal(38,0)")
-    dev = n * r100 - stats["s"]
-    var = n * stats["q"] - stats["s"] * stats["s"]
-    keep = (stats["n"] >= 2) & (dev * dev * (n - 1) > var * n * (sigmas * sigmas))
+    n, total, squares = books.agg(F.count("averageRating"), F.sum(r100), F.sum(r100 * r100)).first()
+    if not n or n < 2:
+        keep = F.lit(False)
+    else:
+        # Python integers keep every digit of the threshold.
+        n, total, squares = int(n), int(total), int(squares)
+        dev = _exact(n) * r100 - _exact(total)
+        keep = dev * dev * (n - 1) > _exact((n * squares - total * total) * n * sigmas * sigmas)
     return books.where(keep).select(
         F.col("book_title").alias("BOOKS"), F.col("averageRating").alias("AVERAGE_RATING"),
         F.col("ratingsCount").alias("RATINGS_COUNT"))
