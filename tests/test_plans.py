@@ -41,3 +41,12 @@ def test_no_nested_loop_or_cartesian_joins(spark, name):
     df.collect()
     plan = plan_of(df)
     assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize("name", ["top_publishers", "publishers_of_top_rated_books", "best_rated_publishers",
+                                  "approx_heavy_publishers", "rating_outliers", "above_average_ratings_count"])
+def test_global_statistics_are_computed_once(spark, name):
+    import re
+    df = getattr(qs, name)(spark, sf("0.01"))
+    df.collect()
+    assert len(set(re.findall(r"Subquery subquery#(\d+)", plan_of(df)))) <= 1
