@@ -62,12 +62,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .withColumnRenamed("src", "node")
 
 
-def _star_edges(members: DataFrame, group_cols: list, node: str) -> DataFrame:
-    """Link every member of a group to the group's smallest member."""
-    keyed = members.select(node, *[c.alias(f"_g{i}") for i, c in enumerate(group_cols)])
-    keys = [f"_g{i}" for i in range(len(group_cols))]
-    reps = keyed.groupBy(*keys).agg(F.min(node).alias("_rep"))
-    return keyed.join(reps, keys).where(F.col(node) != F.col("_rep")) \
+def _star_edges(members: DataFrame, group_cols: list[str], node: str,
+                ignore_case_and_accents: bool = False) -> DataFrame:
+    """Link every member of a group to the group's smallest member.
+
+    The smallest member per exact key is a hash aggregate; when keys compare
+    ignoring case and accents, only those per-spelling minima are merged
+    under the collation.  Members join back on the exact key.
+    """
+    exact = members.groupBy(*group_cols).agg(F.min(node).alias("_rep"))
+    if ignore_case_and_accents:
+        keys = [tx.ci(c).alias(f"_g{i}") for i, c in enumerate(group_cols)]
+        merged = exact.groupBy(*keys).agg(F.min("_rep").alias("_rep"))
+        exact = exact.select(*group_cols, *keys).join(merged, [f"_g{i}" for i in range(len(group_cols))]) \
+            .select(*group_cols, "_rep")
+    return members.join(exact, group_cols).where(F.col(node) != F.col("_rep")) \
         .select(F.col(node).alias("src"), F.col("_rep").alias("dst"))
 
 
@@ -82,11 +91,10 @@ def same_work_groups(books: DataFrame) -> DataFrame:
     equal title and authors ignoring case and accents, transitively.  Only
     groups of two or more books are listed."""
     b = books.select("book_id", "industryIdentifiers", "book_title", "book_authors")
-    by_isbn = _star_edges(b.where(F.col("industryIdentifiers") != "NA"),
-                          [F.col("industryIdentifiers")], "book_id")
+    by_isbn = _star_edges(b.where(F.col("industryIdentifiers") != "NA"), ["industryIdentifiers"], "book_id")
     titled = b.where(~F.coalesce(tx.ci_equals("book_title", "NA"), F.lit(True))
                      & ~F.coalesce(tx.ci_equals("book_authors", "NA"), F.lit(True)))
-    by_title = _star_edges(titled, [tx.ci("book_title"), tx.ci("book_authors")], "book_id")
+    by_title = _star_edges(titled, ["book_title", "book_authors"], "book_id", ignore_case_and_accents=True)
     labels = connected_components(by_isbn.unionByName(by_title))
     return _sized(labels, "book_id")
 
@@ -97,7 +105,7 @@ def coauthor_groups(books: DataFrame) -> DataFrame:
     names = books.select("book_id", F.explode(F.col("authors")).alias("_raw")) \
         .select("book_id", tx.ustrip("_raw").alias("author")) \
         .where(F.col("author").isNotNull() & (F.length("author") > 0))
-    edges = _star_edges(names, [F.col("book_id")], "author")
+    edges = _star_edges(names, ["book_id"], "author")
     linked = connected_components(edges)
     everyone = names.select(F.col("author").alias("node")).distinct()
     labels = everyone.join(linked, "node", "left").select(
