@@ -104,15 +104,16 @@ def approx_heavy_publishers(books: DataFrame, share: float = 0.01) -> DataFrame:
 
 def publisher_aliases(books: DataFrame) -> DataFrame:
     """Every publisher group (ignoring case and accents) with more than one
-    spelling: the canonical (smallest) spelling, its books, and each
-    spelling with its own count, most used first."""
+    spelling: the canonical (smallest) spelling, its books, and its
+    spellings with their own book counts, most used first (ties by
+    spelling)."""
     exact = books.groupBy("publisher").agg(F.count(F.lit(1)).alias("n"))
     g = exact.groupBy(tx.ci("publisher").alias("_k")).agg(
         F.min("publisher").alias("publisher"), F.sum("n").alias("book_count"),
         F.count(F.lit(1)).alias("spelling_count"),
-        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("_neg"), F.col("publisher").alias("spelling"),
-                                             F.col("n").alias("books")))).alias("_s"))
+        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("_neg"), F.col("publisher").alias("_s"))))
+        .alias("_ranked"))
     return g.where((F.col("spelling_count") > 1) & _not_na("_k")).select(
         "publisher", "book_count", "spelling_count",
-        F.transform("_s", lambda x: F.struct(x["spelling"].alias("spelling"), x["books"].alias("books")))
-        .alias("spellings"))
+        F.transform("_ranked", lambda x: x["_s"]).alias("spellings"),
+        F.transform("_ranked", lambda x: -x["_neg"]).alias("spelling_books"))

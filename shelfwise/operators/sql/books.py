@@ -141,7 +141,7 @@ SELECT {strip('id')} AS book_id, fetched_at, record_id,
 FROM ({DISTINCT_RECORDS}) WHERE {HAS_ID}"""
 
 PRICE_CHANGES = f"""
-SELECT book_id, fetched_at AS changed_at, old_price, price AS new_price, currency FROM (
+SELECT book_id, fetched_at AT TIME ZONE 'UTC' AS changed_at, old_price, price AS new_price, currency FROM (
   SELECT *, lag(price) OVER (PARTITION BY book_id ORDER BY fetched_at, record_id) AS old_price
   FROM ({_PRICED}) WHERE price IS NOT NULL)
 WHERE old_price IS NOT NULL AND old_price <> price"""
@@ -165,8 +165,8 @@ s AS (
 v AS (
   SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY fetched_at, record_id) AS INTEGER)
            AS version, fetched_at AS valid_from, t, l, r, c FROM s)
-SELECT book_id, version, valid_from,
-       lead(valid_from) OVER (PARTITION BY book_id ORDER BY version) AS valid_to,
+SELECT book_id, version, valid_from AT TIME ZONE 'UTC' AS valid_from,
+       lead(valid_from) OVER (PARTITION BY book_id ORDER BY version) AT TIME ZONE 'UTC' AS valid_to,
        lead(valid_from) OVER (PARTITION BY book_id ORDER BY version) IS NULL AS is_current,
        t AS book_title, l AS amount_listPrice, r AS amount_retailPrice, c AS ratingsCount
 FROM v"""
@@ -263,11 +263,13 @@ REFRESH_KEYWORD_LIST = refresh(["data", "poetry"])
 
 _LATENESS = """
 WITH r AS (SELECT * FROM volume_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+u AS (SELECT record_id, search_key, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+             arrived_at AT TIME ZONE 'UTC' AS arrived_at FROM r),
 w AS (SELECT record_id, search_key, fetched_at, arrived_at,
              max(fetched_at) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING
                                    AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 2 HOUR AS watermark,
              date_trunc('hour', fetched_at) AS window_start
-      FROM r),
+      FROM u),
 x AS (SELECT *, coalesce(window_start + INTERVAL 1 HOUR <= watermark, false) AS late FROM w)"""
 
 STREAM_LATE_RECORDS = _LATENESS + """

@@ -17,5 +17,5 @@ g AS (SELECT search_id, min(search_key) AS search_key, count(*) AS responses,
       FROM c GROUP BY 1)
 SELECT g.search_id, search_key, coalesce(planned_pages, 0) AS planned_pages, responses, http_errors, malformed,
        retried_offsets, covered_pages, covered_pages = coalesce(planned_pages, 0) AS complete,
-       first_fetched, last_fetched
+       first_fetched AT TIME ZONE 'UTC' AS first_fetched, last_fetched AT TIME ZONE 'UTC' AS last_fetched
 FROM g JOIN o USING (search_id) LEFT JOIN planned USING (search_id)
