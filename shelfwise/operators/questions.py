@@ -34,8 +34,7 @@ def _not_na(c: str) -> Column:
     return ~F.coalesce(tx.ci_equals(c, "NA"), F.lit(False))
 
 
-def ci_group(df: DataFrame, keys: list[str], sums: dict[str, Column] | None = None,
-             shown_prefix: str = "") -> DataFrame:
+def ci_group(df: DataFrame, keys: list[str], sums: dict[str, Column] | None = None) -> DataFrame:
     """Group rows on ``keys`` ignoring case and accents.
 
     ``sums`` maps output names to per-row values to add up (default: a row
@@ -45,11 +44,11 @@ def ci_group(df: DataFrame, keys: list[str], sums: dict[str, Column] | None = No
     sums = sums or {"n": F.lit(1)}
     exact = df.groupBy(*keys).agg(*[F.sum(v).alias(k) for k, v in sums.items()])
     return exact.groupBy(*[tx.ci(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        *[F.min(k).alias(shown_prefix + k) for k in keys],
+        *[F.min(k).alias(k) for k in keys],
         *[F.sum(k).alias(k) for k in sums])
 
 
-# -- Q: format counts ---------------------------------------------------------
+# -- Questions -----------------------------------------------------------------
 
 def format_counts(books: DataFrame) -> DataFrame:
     """Books per format value (e-book / physical / unknown)."""
