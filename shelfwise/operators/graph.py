@@ -40,24 +40,30 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _symmetric(spokes.unionByName(centre))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest node: no node
+    has two smaller neighbours, and no node with a larger neighbour (a
+    centre) has a smaller one."""
+    down = e.where(F.col("dst") < F.col("src"))
+    centres = down.select(F.col("dst").alias("src")).distinct()
+    if not down.join(centres, "src", "left_semi").isEmpty():
+        return False
+    return down.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node on an edge, where component is the
     smallest node id of its connected component.  ``edges`` has ``src`` and
     ``dst`` of one orderable type."""
     checkpoint_root(edges.sparkSession)
     e = _symmetric(edges).checkpoint()
-    size = e.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        nxt_size = nxt.count()
-        # Both are sets of distinct edges: equal sizes and no new edge mean
-        # the round changed nothing, so every component is a star.
-        done = nxt_size == size and nxt.exceptAll(e).isEmpty()
-        e, size = nxt, nxt_size
-        if done:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if not _is_star_forest(e):
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component")) \
         .withColumnRenamed("src", "node")
 
