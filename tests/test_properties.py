@@ -82,3 +82,42 @@ def test_books_unique_and_independent_of_partitioning(spark, values):
     assert got == sorted(r.book_id for r in b)
     assert len(got) == len(set(got))
     assert set(got) == {v.strip() for v in values if v is not None and v.strip()}
+
+
+events = st.lists(st.tuples(st.sampled_from(["a", "a", "a", "b", " c"]), st.integers(0, 6),
+                            st.sampled_from(["1.00", "2.00", None, "NA"])), min_size=5, max_size=40)
+
+
+@settings(max_examples=5, deadline=None)
+@given(events)
+def test_history_versions_match_a_plain_scan(spark, evs):
+    from datetime import datetime, timedelta
+
+    from shelfwise.operators import maintenance as mt
+    base = datetime(2026, 1, 1)
+    rows = []
+    for i, (vid, minute, price) in enumerate(evs):
+        rows.append((i, vid, base + timedelta(minutes=minute), price))
+        if i % 7 == 0:
+            rows.append((i, vid, base + timedelta(minutes=minute), price))  # a repeated delivery
+    df = spark.createDataFrame(rows, "record_id long, id string, fetched_at timestamp, p string")
+    none = F.lit(None).cast("string")
+    df = df.select("record_id", "id", "fetched_at",
+                   F.struct(F.lit("T").alias("title"), none.alias("ratingsCount")).alias("volumeInfo"),
+                   F.struct(F.struct(none.alias("amount")).alias("listPrice"),
+                            F.struct(F.col("p").alias("amount"), F.lit("USD").alias("currencyCode"))
+                            .alias("retailPrice")).alias("saleInfo"))
+    got = sorted(((r.book_id, r.version, None if r.amount_retailPrice is None else float(r.amount_retailPrice))
+                  for r in mt.books_history(df, rows_per_bucket=2).collect()), key=lambda x: (x[0], x[1]))
+    want = []
+    by_id = {}
+    for rid, vid, ts, p in sorted(set(rows), key=lambda r: (r[2], r[0])):
+        by_id.setdefault(vid.strip(), []).append(float(p) if p not in (None, "NA") else None)
+    for vid, prices in by_id.items():
+        version, prev = 0, object()
+        for p in prices:
+            if p != prev:
+                version += 1
+                want.append((vid, version, p))
+            prev = p
+    assert got == sorted(want, key=lambda x: (x[0], x[1]))
