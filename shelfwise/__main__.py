@@ -34,14 +34,18 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
 
+    from pyspark.sql import SparkSession
+
     from shelfwise.session import build_session
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     result = find_job(args.job)(spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":
