@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.language import identify_languages, learn_languages
+from shelfwise.llm.license_notices import NOTICES
+from shelfwise.llm.licenses import find_notices
 from shelfwise.llm.mixing import mix_sources
+from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.neighbours import nearest_by_cosine
 from shelfwise.llm.packing import pack, token_pieces
+from shelfwise.llm.piece_counts import count_pieces
 from shelfwise.llm.token_files import encode_to_files
+from shelfwise.llm.top_k import top_k_inner_product
 
 SOURCE_WEIGHTS = [5, 2, 1]
 
@@ -55,3 +61,34 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     size, source_size, target, taken."""
     return mix_sources(documents(spark, tables_dir), SOURCE_WEIGHTS) \
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the highest integer
+    inner product: query_id, rank, vec_id, score."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return top_k_inner_product(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding the 5 nearest others by cosine: query_id,
+    rank, vec_id, score."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_by_cosine(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in every document: doc_id, license, coverage,
+    start, end."""
+    return find_notices(documents(spark, tables_dir), NOTICES)
+
+
+def document_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document: doc_id, n_words, n_pieces."""
+    return count_pieces(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: doc_id, n_shingles,
+    component_id, kept."""
+    return near_duplicates(documents(spark, tables_dir))
