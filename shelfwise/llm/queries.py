@@ -18,6 +18,7 @@ from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.neighbours import nearest_by_cosine
 from shelfwise.llm.packing import pack, token_pieces
 from shelfwise.llm.piece_counts import count_pieces
+from shelfwise.llm.repeated_passages import remove_repeats
 from shelfwise.llm.token_files import encode_to_files
 from shelfwise.llm.top_k import top_k_inner_product
 
@@ -92,3 +93,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: doc_id, n_shingles,
     component_id, kept."""
     return near_duplicates(documents(spark, tables_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere:
+    doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    return remove_repeats(documents(spark, tables_dir).select("doc_id", "text")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text_bytes", 256).alias("kept_sha256"))
