@@ -132,43 +132,43 @@ def _fine_sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, fine array<long>")
 
 
-def _alike_across(members: DataFrame, similarity: float, block: int = 2048) -> DataFrame:
+def _alike_across(members: DataFrame, fine: DataFrame, similarity: float, block: int = 2048) -> DataFrame:
     """Pairs (src, dst) in one bucket but in different components of which the
-    fine sketches are close enough.  ``members`` has band, component, doc_id,
-    fine and bands.  A large bucket is compared block by block, and a pair comes
-    from the first band that it shares alone."""
+    fine sketches are close enough.  ``members`` has band, component and doc_id.
+
+    The component with the most members in a bucket hosts it.  Buckets of one
+    host are compared together, so a sketch is sent once per host and not once
+    per bucket.  Large hosts are compared block by block, and no blocks meet that
+    both hold the host's own members."""
     limit = most_ones(similarity, FINE_SAMPLES, 2 * FINE_SAMPLES)
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / block).alias("_blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "_blocks")
-    visits = members.join(sizes, "band").withColumn("_own", own) \
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))) \
-        .withColumn("_i", F.least("_own", "_other")).withColumn("_j", F.greatest("_own", "_other"))
+    hosts = members.groupBy("band", "component").agg(F.count("*").alias("_n")) \
+        .groupBy("band").agg(F.max(F.struct("_n", "component"))["component"].alias("host"))
+    hosted = stored(members.join(hosts, "band").select("host", "component", "doc_id").distinct(), "hosted-members")
+    own = F.col("component") == F.col("host")
+    sizes = hosted.groupBy("host").agg(F.ceil(F.count_if(own) / block).alias("_own_blocks"),
+                                       F.ceil(F.count_if(~own) / block).alias("_other_blocks"))
+    turn, all_blocks = F.xxhash64("doc_id"), F.col("_own_blocks") + F.col("_other_blocks")
+    visits = hosted.join(sizes, "host") \
+        .withColumn("_block", F.when(own, F.pmod(turn, "_own_blocks"))
+                    .otherwise(F.col("_own_blocks") + F.pmod(turn, "_other_blocks"))) \
+        .where(all_blocks > F.col("_own_blocks")) \
+        .withColumn("_met", F.explode(F.sequence(F.when(own, F.col("_own_blocks")).otherwise(0), all_blocks - 1))) \
+        .select("host", F.least("_block", "_met").alias("_i"), F.greatest("_block", "_met").alias("_j"), "component", "doc_id")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_own", ignore_index=True)
-        ids, own, component = (frame[c].to_numpy() for c in ("doc_id", "_own", "component"))
-        fine, bands = (np.stack(frame[c].to_numpy()) for c in ("fine", "bands"))
-        fine = fine.view(np.uint64)  # the bits of a negative number are counted without its sign
-        band, found = frame["band"].iloc[0], []
-        # With two blocks, the first is compared with the second.
-        second = int(np.searchsorted(own, own[0], side="right")) if own[0] != own[-1] else 0
-        for at in range(0, second or len(ids), 16):
-            rows = slice(at, min(at + 16, second or len(ids)))
-            ones = np.bitwise_count(fine[rows, None] ^ fine[None, second:]).sum(axis=2, dtype=np.int32)
-            i, j = np.nonzero((ones <= limit) & (component[rows, None] != component[None, second:]))
-            i, j = i + at, j + second
-            once = np.ones(len(i), bool) if second else ids[i] < ids[j]
-            i, j = i[once], j[once]
-            first = (bands[i] == bands[j]).argmax(axis=1)
-            new = bands[i, first] == band
-            found.append(np.stack([ids[i][new], ids[j][new]]))
+        ids, component = frame["doc_id"].to_numpy(), frame["component"].to_numpy()
+        # Without a view, the bits of a negative number are counted without its sign.
+        sketches, others = np.stack(frame["fine"].to_numpy()).view(np.uint64), component != frame["host"].iloc[0]
+        found = [np.empty((2, 0), np.int64)]
+        for i in np.flatnonzero(others):
+            apart = np.flatnonzero((component != component[i]) & (~others | (ids < ids[i])))
+            ones = np.bitwise_count(sketches[apart] ^ sketches[i]).sum(axis=1, dtype=np.int32)
+            near = ids[apart[ones <= limit]]
+            found.append(np.stack([np.maximum(near, ids[i]), np.minimum(near, ids[i])]))
         src, dst = np.concatenate(found, axis=1)
-        return pd.DataFrame({"src": np.maximum(src, dst), "dst": np.minimum(src, dst)})
+        return pd.DataFrame({"src": src, "dst": dst})
 
-    # Between different blocks only the group of both has the pair; a group of
-    # two blocks that got rows from one of them alone repeats that block's own.
-    return visits.select("band", "_i", "_j", "_own", "component", "doc_id", "fine", "bands") \
-        .groupBy("band", "_i", "_j").applyInPandas(compare, "src long, dst long").distinct()
+    return visits.join(fine, "doc_id").groupBy("host", "_i", "_j").applyInPandas(compare, "src long, dst long").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, block: int = 512) -> DataFrame:
@@ -237,9 +237,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     mixed = stored(member.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
                    .where("_a < _b").select("band"), "mixed-buckets")
     rest = stored(member.where("doc_id != hub").join(mixed, "band").select("band", "doc_id", "component"), "mixed-members")
-    fine = _fine_sketches(docs.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")) \
-        .join(classes.select("doc_id", "bands"), "doc_id")
-    across = _alike_across(rest.join(stored(fine, "fine-sketches"), "doc_id"), alike)
+    fine = stored(_fine_sketches(docs.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")), "fine-sketches")
+    across = _alike_across(rest, fine, alike)
     more = stored(_confirmed(across, docs, percent), "more-links")
     if not more.isEmpty():
         joined = more.join(labels.toDF("src", "_a"), "src", "left").join(labels.toDF("dst", "_b"), "dst", "left") \
