@@ -222,13 +222,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                   .where("_n > 1").drop("_n"), "buckets")
     shared = stored(buckets.join(hubs, "band"), "bucket-members")
     sketches = classes.select("doc_id", "sketch")
+    # Only members of shared buckets can have links; later steps read these texts alone.
+    texts = stored(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"),
+                   "candidate-texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sketches.toDF("src", "_one"), "src").join(sketches.toDF("dst", "_two"), "dst")
         return both.where(_ones("_one", "_two", SKETCH_BITS) <= most_ones(alike, ROWS * BANDS, SKETCH_BITS)).select("src", "dst")
 
     stars = likely(shared.where("doc_id != hub").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).distinct())
-    links = stored(_confirmed(stars, docs, percent), "links")
+    links = stored(_confirmed(stars, texts, percent), "links")
     labels = stored(connected_components(links), "components")
 
     # Buckets that hold several components: check the pairs between these.
@@ -237,9 +240,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     mixed = stored(member.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
                    .where("_a < _b").select("band"), "mixed-buckets")
     rest = stored(member.where("doc_id != hub").join(mixed, "band").select("band", "doc_id", "component"), "mixed-members")
-    fine = stored(_fine_sketches(docs.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")), "fine-sketches")
+    fine = stored(_fine_sketches(texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")), "fine-sketches")
     across = _alike_across(rest, fine, alike)
-    more = stored(_confirmed(across, docs, percent), "more-links")
+    more = stored(_confirmed(across, texts, percent), "more-links")
     if not more.isEmpty():
         joined = more.join(labels.toDF("src", "_a"), "src", "left").join(labels.toDF("dst", "_b"), "dst", "left") \
             .select(F.coalesce("_a", "src").alias("src"), F.coalesce("_b", "dst").alias("dst"))
