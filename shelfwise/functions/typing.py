@@ -25,7 +25,9 @@ def parse_number(c) -> Column:
     """
     text = ustrip(_col(c))
     plain = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
-    return F.when(plain, text.try_cast(_EXACT))
+    # Surplus digits are cut, not rounded, so that later rounding sees the true value.
+    cut = F.regexp_replace(text, r"^([^.eE]*\.[0-9]{18})[0-9]+", "$1")
+    return F.when(plain, cut.try_cast(_EXACT))
 
 
 def to_count(c) -> Column:

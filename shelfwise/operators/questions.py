@@ -18,6 +18,8 @@ resulting numbers, so the table is aggregated once, not once per use.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,10 +170,13 @@ def search_titles(books: DataFrame, word: str | None = None) -> DataFrame:
 
 
 def search_titles_wildcard(books: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Titles matching '%pattern%' under LIKE rules, ignoring case only."""
+    """Titles matching '%pattern%' under LIKE rules, ignoring case only.  A
+    backslash makes the next character literal."""
     rows = books
     if pattern:
-        rows = books.where(F.col("book_title").ilike(f"%{pattern}%"))
+        # Spark accepts a backslash only before a wildcard or another backslash.
+        plain = re.sub(r"\\([^%_\\])|\\(.)", lambda m: m[1] or m[0], pattern, flags=re.DOTALL)
+        rows = books.where(F.col("book_title").ilike(f"%{plain}%"))
     return rows.select(F.col("book_title").alias("BOOKS"))
 
 

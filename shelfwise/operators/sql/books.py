@@ -15,7 +15,7 @@ def strip(x: str) -> str:
 def num(x: str) -> str:
     s = strip(x)
     return (f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            f"THEN TRY_CAST({s} AS DECIMAL(38,18)) END)")
+            f"THEN TRY_CAST(regexp_replace({s}, '^([^.eE]*\\.[0-9]{{18}})[0-9]+', '\\1') AS DECIMAL(38,18)) END)")
 
 
 def count(x: str) -> str:

@@ -8,6 +8,7 @@ shows exactly what the job does to that snapshot.
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,10 +157,11 @@ def run_question_sql(spark: SparkSession, tables_dir: str,
                      args: dict | None = None) -> DataFrame:
     """Run one caller-supplied SELECT over the catalogue, exposed as the view
     ``books``, with named parameters bound (never spliced into the text)."""
-    head = sql.lstrip().split(None, 1)[0].upper() if sql and sql.strip() else ""
-    if head not in ("SELECT", "WITH"):
-        raise ValueError("only a single SELECT statement can be run")
     tables.catalog_books(spark, tables_dir).createOrReplaceTempView("books")
-    return spark.sql(sql, args=args if args is not None else {"min_pages": 300})
+    try:  # only a query can stand in parentheses; statements that change data cannot
+        return spark.sql(f"SELECT * FROM (\n{(sql or '').strip().removesuffix(';')}\n)",
+                         args=args if args is not None else {"min_pages": 300})
+    except ParseException as error:
+        raise ValueError("only a single SELECT statement can be run") from error
 
 

@@ -40,23 +40,29 @@ def plan_page_requests(search_log: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is one complete, valid JSON object."""
+    """True when the text is one complete, valid JSON object of any length.
+
+    The body is read as the first of two array elements, the second being its
+    own length: text after the object, or a second object, breaks the pair."""
     stripped = ustrip(body)
+    length = F.length(body).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(","), length, F.lit("]")), "array<string>", {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)})
     return F.coalesce(stripped.startswith("{") & stripped.endswith("}")
-                      & F.try_parse_json(body).isNotNull(), F.lit(False))
+                      & (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == length), F.lit(False))
 
 
 def classify_pages(fetch_pages: DataFrame) -> DataFrame:
     """Each distinct landed page with a ``usable`` flag and, when not usable,
     the reason: 'http_error' or 'malformed'.  Repeated landings of one
-    page_id are identical copies and count once."""
-    pages = fetch_pages.dropDuplicates(["page_id"])
+    page_id are identical copies and count once.  Bodies are judged before
+    copies are removed, so that jobs without use for them do not shuffle them."""
     ok_status = F.col("http_status") == 200
-    valid = is_json_object(F.col("body"))
-    return pages.withColumns({
-        "usable": ok_status & valid,
-        "reason": F.when(~ok_status, F.lit("http_error")).when(~valid, F.lit("malformed")),
-    })
+    return fetch_pages.withColumn("_valid", is_json_object(F.col("body"))) \
+        .dropDuplicates(["page_id"]).withColumns({
+            "usable": ok_status & F.col("_valid"),
+            "reason": F.when(~ok_status, F.lit("http_error")).when(~F.col("_valid"), F.lit("malformed")),
+        }).drop("_valid")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

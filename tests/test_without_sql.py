@@ -129,6 +129,16 @@ def test_run_question_sql_binds_parameters(spark):
         catalog.run_question_sql(spark, d, "DROP TABLE books", {})
 
 
+def test_run_question_sql_refuses_to_write(spark, tmp_path):
+    d, out = sf("0.001"), tmp_path / "written"
+    with pytest.raises(ValueError):
+        catalog.run_question_sql(spark, d, f"WITH t AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{out}' "
+                                           "USING parquet SELECT * FROM t", {})
+    assert not out.exists()
+    query = "-- how many\nWITH t AS (SELECT 1 AS a) SELECT a FROM t; "
+    assert catalog.run_question_sql(spark, d, query, {}).first()["a"] == 1
+
+
 def test_keyword_title_matches_in_chunks(spark):
     d = sf("0.1")
     one = sorted(map(tuple, qs.keyword_title_matches(spark, d).collect()))
