@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.id_filter import rows_not_among
 from shelfwise.llm.language import UNDETERMINED, identify_languages, learn_languages
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicates
@@ -30,8 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    others = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    return rows_not_among(docs, stored(others.select("doc_id"), "other-copies"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.id_filter import rows_among
 from shelfwise.llm.storage import stored
 from shelfwise.llm.text_hashes import SubstringHashes, scrambled
 from shelfwise.operators.graph import connected_components
@@ -223,8 +224,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = stored(buckets.join(hubs, "band"), "bucket-members")
     sketches = classes.select("doc_id", "sketch")
     # Only members of shared buckets can have links; later steps read these texts alone.
-    texts = stored(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"),
-                   "candidate-texts")
+    candidates = stored(shared.select("doc_id").distinct(), "candidate-ids")
+    texts = stored(rows_among(docs.select("doc_id", "text"), candidates), "candidate-texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sketches.toDF("src", "_one"), "src").join(sketches.toDF("dst", "_two"), "dst")
