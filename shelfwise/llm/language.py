@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +29,47 @@ def _grams(word: str, n: int) -> list[str]:
 
 
 class _WordScores(dict):
-    """word -> row of its log frequencies in ``rows``; scores unseen words once."""
+    """word -> row of its log frequencies in ``rows``; every word is scored once."""
 
     def __init__(self, model: dict, limit: int = 500_000):
         super().__init__()
         self.model, self.limit = model, limit
         self.rows = np.empty((limit, len(model["languages"])), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) == self.limit:
+    def of(self, words: list[str]) -> np.ndarray:
+        """The rows of at most ``limit`` words."""
+        new = set(words).difference(self)
+        if len(self) + len(new) > self.limit:
             self.clear()
-        at = self[word] = len(self)
-        self.rows[at] = self._score(word)
-        return at
-
-    def _score(self, word: str) -> np.ndarray:
+            new = set(words)
         for size in (0, *range(LONGEST_GRAM, 0, -1)):
-            places, frequencies = self.model["levels"][size]
-            known = [places[g] for g in (_grams(word, size) if size else [word]) if g in places]
+            new = self._score(new, size)
+        self._add(new, 0)
+        return self.rows[[self[word] for word in words]]
+
+    def _add(self, words: Collection[str], rows: np.ndarray | int) -> None:
+        start, end = len(self), len(self) + len(words)
+        self.rows[start:end] = rows
+        self.update(zip(words, range(start, end)))
+
+    def _score(self, words: Collection[str], size: int) -> list[str]:
+        """Score the words that are known (size 0) or have known n-grams of this
+        size by the mean of these; return the others."""
+        places, frequencies = self.model["levels"][size]
+        scored, others, found, counts = [], [], [], []
+        for word in words:
+            known = [at for at in map(places.get, _grams(word, size) if size else [word]) if at is not None]
             if known:
-                return frequencies[known].mean(axis=0)
-        return np.zeros(len(self.model["languages"]), np.float32)
+                scored.append(word)
+                found += known
+                counts.append(len(known))
+            else:
+                others.append(word)
+        if scored:
+            ends = np.cumsum(counts)
+            sums = np.add.reduceat(frequencies[found], ends - counts)
+            self._add(scored, sums / np.array(counts, np.float32)[:, None])
+        return others
 
 
 def _log_frequencies(counts: dict[str, np.ndarray], least: int = 3) -> tuple[dict[str, int], np.ndarray]:
@@ -122,10 +142,7 @@ def identify_languages(docs: DataFrame, model: dict) -> DataFrame:
                     continue
                 total = np.zeros(len(languages))
                 for at in range(0, len(words), 10_000):
-                    part = words[at:at + 10_000]
-                    if len(scores) + len(part) > scores.limit:
-                        scores.clear()
-                    total += scores.rows[[scores[w] for w in part]].sum(axis=0, dtype=np.float64)
+                    total += scores.of(words[at:at + 10_000]).sum(axis=0, dtype=np.float64)
                 odds = np.exp((total - total.max()) * min(10, len(words)) / len(words))
                 found.append(languages[int(odds.argmax())])
                 sure.append(float(1 / odds.sum()))
