@@ -106,12 +106,19 @@ def _items_of(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFr
     """Volume frame of the chosen searches with a uniform arrival order.
 
     Fails when a chosen search landed as pages and some planned page lacks
-    a usable response.
+    a usable response, or when it planned pages and landed nothing at all.
     """
-    ids = chosen.select("search_id")
-    fetch = tables.fetch_pages(spark, tables_dir).join(ids, "search_id", "left_semi")
+    # One id per keyword of the caller's list, so the scans can filter by them.
+    wanted = F.col("search_id").isin([r["search_id"] for r in chosen.select("search_id").collect()])
+    fetch = tables.fetch_pages(spark, tables_dir).where(wanted)
     classified = pg.parse_bodies(pg.classify_pages(fetch))
-    log = tables.search_log(spark, tables_dir).join(ids, "search_id", "left_semi")
+    log = tables.search_log(spark, tables_dir).where(wanted)
+    recs = tables.volume_records(spark, tables_dir).where(wanted)
+    landed = fetch.select("search_id").unionByName(recs.select("search_id"))
+    never_landed = pg.plan_page_requests(log).join(landed, "search_id", "left_anti")
+    if not never_landed.isEmpty():
+        missing = [r["search_id"] for r in never_landed.select("search_id").distinct().limit(10).collect()]
+        raise RuntimeError(f"searches that landed nothing, nothing written: {missing}")
     incomplete = pg.incomplete_searches(log, fetch, classified)
     if not incomplete.isEmpty():
         missing = [r["search_id"] for r in incomplete.select("search_id").limit(10).collect()]
@@ -120,7 +127,6 @@ def _items_of(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFr
     from_pages = pg.page_items(pg.usable_pages(classified)).select(
         *cols, F.col("page_id").alias("_o2"), F.col("item_pos").cast("long").alias("_o3"),
         F.lit(0).cast("long").alias("_o4"), F.lit(0).cast("long").alias("_o5"))
-    recs = tables.volume_records(spark, tables_dir).join(ids, "search_id", "left_semi")
     from_records = recs.select(
         *cols, F.col("start_index").cast("long").alias("_o2"), F.col("item_pos").cast("long").alias("_o3"),
         F.col("record_id").alias("_o4"), F.lit(0).cast("long").alias("_o5"))

@@ -97,3 +97,22 @@ def test_refresh_fails_without_change_when_a_page_is_missing(spark, store):
     with pytest.raises(RuntimeError):
         catalog.refresh_keyword(spark, odd(), word["keyword"], store)
     assert not store.exists("books")
+
+
+@pytest.mark.parametrize("requested", [500, 0])
+def test_refresh_of_a_search_that_landed_nothing(spark, store, tmp_path, requested):
+    # A made-up search beside landing tables without rows.
+    log = tables.search_log(spark, odd())
+    log.limit(1).select(*[F.lit({"search_id": 1, "keyword": "new", "total_requested": requested, "page_size": 40}[c])
+                          .cast(log.schema[c].dataType).alias(c) if c != "submitted_at"
+                          else F.current_timestamp().cast(log.schema[c].dataType).alias(c) for c in log.columns]) \
+        .write.parquet(str(tmp_path / "search_log.parquet"))
+    for name in ("fetch_pages", "volume_records"):
+        getattr(tables, name)(spark, odd()).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
+    store.replace("books", spark.range(3))
+    if requested:
+        with pytest.raises(RuntimeError, match="landed nothing"):
+            catalog.refresh_keyword(spark, str(tmp_path), "new", store)
+        assert store.read("books").count() == 3
+    else:
+        assert catalog.refresh_keyword(spark, str(tmp_path), "new", store).count() == 0
