@@ -22,16 +22,19 @@ _START, _INSIDE, _NOWHERE = 0, 1, -1
 
 class PieceCounter(dict):
     """word -> number of its pieces.  ``first`` are the pieces that begin a
-    word, ``later`` those that continue one.  A word that the vocabulary cannot
-    spell counts as one unknown piece.  Counts of up to ``limit`` words are kept."""
+    word, ``later`` those that continue one.  An empty piece in ``first`` is a
+    word-start mark of its own: it is taken, and counts, where no other piece
+    begins the word.  A word that the vocabulary cannot spell counts as one
+    unknown piece.  Counts of up to ``limit`` words are kept."""
 
     def __init__(self, first: Iterable[str], later: Iterable[str], limit: int = 500_000):
         super().__init__()
         self.limit = limit
         self.edges: list[dict[str, int]] = [{}, {}]
-        pieces = {node for root, words in ((_START, first), (_INSIDE, later)) for word in words
-                  if (node := self._insert(root, word)) != root}
+        pieces = {self._insert(root, word) for root, words in ((_START, first), (_INSIDE, later)) for word in words}
         self.failure, self.popped = [_NOWHERE] * len(self.edges), [0] * len(self.edges)
+        if _START in pieces:
+            self.failure[_START], self.popped[_START] = _INSIDE, 1
         todo = deque([_START, _INSIDE])
         while todo:
             parent = todo.popleft()

@@ -15,7 +15,7 @@ from shelfwise.llm.licenses import find_notices
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import pack, token_pieces
-from shelfwise.llm.piece_counts import PieceCounter
+from shelfwise.llm.piece_counts import PieceCounter, piece_counter
 from shelfwise.llm.queries import tokenizer_file
 from shelfwise.llm.repeated_passages import remove_repeats
 from shelfwise.llm.token_files import encode_to_files
@@ -152,3 +152,26 @@ def test_piece_counts_match_greedy_pieces():
     letters = np.random.default_rng(5).choice(list("abcdlen"), (3000, 6))
     for word in ["unable", "abcd", "x", "abcdx", *("".join(row[:1 + i % 6]) for i, row in enumerate(letters))]:
         assert counter[word] == greedy(word), word
+
+
+def test_piece_counts_of_words_that_begin_with_the_bare_mark():
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    vocabulary = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_unknown(i) or model.is_byte(i))}
+    assert "▁" in vocabulary and "▁2" not in vocabulary
+
+    def greedy(word: str) -> int:
+        left, pieces = "▁" + word, 0
+        while left:
+            size = next((n for n in range(len(left), 0, -1) if left[:n] in vocabulary), 0)
+            if not size:
+                return 1
+            left, pieces = left[size:], pieces + 1
+        return pieces
+
+    counter = piece_counter(path)
+    assert counter["2024"] == 5
+    for word in ["7", "2024", "3rd", "élan", "Été", "über", "Ωmega", "λόγος", "жизнь", "house", "unspellable", "日本", "\U0001F9FF"]:
+        assert counter[word] == greedy(word), word
