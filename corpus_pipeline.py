@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.id_filter import rows_not_among
+from shelfwise.llm.id_filter import rows_among, rows_not_among
 from shelfwise.llm.language import UNDETERMINED, identify_languages, learn_languages
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicates
@@ -30,9 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    others = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
-    return rows_not_among(docs, stored(others.select("doc_id"), "other-copies"))
+    """One document of each group of near duplicates, and each of its texts once:
+    the next stage would take rows that were delivered twice for repeats of each
+    other and cut both."""
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    special = stored(found.where("not kept or n_rows > 1"), "other-copies-and-repeated-ids")
+    left = rows_not_among(docs, special.where("not kept").select("doc_id"))
+    repeated = special.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    return rows_not_among(left, repeated).unionByName(rows_among(left, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
