@@ -2,8 +2,8 @@
 
 Word n-grams of the notices are fingerprints.  Winnowing keeps the smallest of
 every few in a row, and an inverted index leads from a kept fingerprint to its
-notice and place.  A text's fingerprints pick candidate places; there a banded
-alignment of the words measures how much of the notice the text holds.
+notice and place.  A text's fingerprints pick candidate places; there the longest
+common subsequence of the words measures how much of the notice the text holds.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ def _fingerprints(words: np.ndarray) -> np.ndarray:
     n = len(words) - GRAM + 1
     if n < 1:
         return np.empty(0, np.uint64)
+    words = words.astype(np.uint64)
     value, known = np.zeros(n, np.uint64), np.ones(n, bool)
     for i in range(GRAM):
         value = value * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
@@ -44,25 +45,42 @@ def _fingerprints(words: np.ndarray) -> np.ndarray:
     return np.where(known, value * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1), np.uint64(0))
 
 
-def aligned(notice: np.ndarray, text: np.ndarray, shift: int) -> list[int]:
-    """Places in ``text`` of the words that a best alignment matches, where word
-    i of the notice may stand up to ``BAND`` words from i + shift."""
-    best: dict[int, tuple[int, tuple | None]] = {}
-    for i, word in enumerate(notice):
-        row: dict[int, tuple[int, tuple | None]] = {}
-        left: tuple[int, tuple | None] = (0, None)
-        for j in range(max(0, i + shift - BAND), min(len(text), i + shift + BAND + 1)):
-            matched, above = best.get(j - 1, (0, None)), best.get(j, (0, None))
-            take = (matched[0] + 1, (j, matched[1])) if text[j] == word else (-1, None)
-            left = max(take, above, left, key=lambda x: x[0])
-            row[j] = left
-        best = row or best
-    _, chain = max(best.values(), key=lambda x: x[0], default=(0, None))
-    places = []
-    while chain:
-        places.append(chain[0])
-        chain = chain[1]
-    return places[::-1]
+def _common(notice: list[int], text: list[int]) -> tuple[int, int]:
+    """Length of the longest common subsequence, and the place in ``text`` where
+    the first of that length ends.  Row by row of the usual table, a number holds
+    one bit per word of the text, which is 0 where the length grows."""
+    places: dict[int, int] = defaultdict(int)
+    for j, word in enumerate(text):
+        places[word] |= 1 << j
+    everywhere = (1 << len(text)) - 1
+    row = everywhere
+    for word in notice:
+        if word in places:
+            matched = row & places[word]
+            row = ((row + matched) | (row - matched)) & everywhere
+    grows = row ^ everywhere
+    return grows.bit_count(), grows.bit_length() - 1
+
+
+def aligned(notice: np.ndarray, text: np.ndarray, least: float) -> tuple[int, int, int] | None:
+    """How many words of the notice ``text`` holds in order, and the first and
+    last place of the tightest such match; None for fewer than the share ``least``."""
+    if len(text) < least * len(notice):
+        return None
+    # No alignment matches more words than the two have in common in any order.
+    held = np.bincount(text, minlength=int(notice.max()) + 1)[:int(notice.max()) + 1]
+    if np.minimum(held, np.bincount(notice))[1:].sum() < least * len(notice):
+        return None
+    wanted, given = notice.tolist(), text.tolist()
+    n, last = _common(wanted, given)
+    if n < least * len(wanted):
+        return None
+    return n, last - _common(wanted[::-1], given[last::-1])[1], last
+
+
+def _most_frequent(numbers: np.ndarray) -> int:
+    values, counts = np.unique(numbers, return_counts=True)
+    return int(values[counts.argmax()])
 
 
 class NoticeIndex:
@@ -74,36 +92,61 @@ class NoticeIndex:
         places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for name, text in ((name, text) for name, texts in notices.items() for text in texts):
             words = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
-                              for w in _WORDS.findall(text.lower())], np.uint64)
+                              for w in _WORDS.findall(text.lower())], np.int64)
             prints = _fingerprints(words)
             kept = {at + int(prints[at:at + WINDOW].argmin()) for at in range(max(1, len(prints) - WINDOW + 1))}
             for at in kept if len(prints) else ():
                 places[int(prints[at])].append((len(self.notices), at))
             self.notices.append((name, words))
         self.places = dict(places)
+        # Common phrases of a long text alone don't make it a candidate.
+        self.least_pairs = [len(words) // 100 for _, words in self.notices]
         self.keys = np.sort(np.array(list(places), np.uint64))
 
+    @staticmethod
+    def _copies(notice: np.ndarray, words: np.ndarray, pairs: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+        """Matches of one notice, given the ``pairs`` of places in the text and in
+        the notice that hold the same n-gram.  The shift that most pairs share is
+        tried first.  Words of a copy that was found count for no other one."""
+        size, words = len(notice), words.copy()
+        long = size // 5 > BAND
+        while len(pairs):
+            shifts = pairs[:, 0] - pairs[:, 1]
+            shift = first = last = _most_frequent(shifts)
+            close, match = np.abs(shifts - shift) <= max(BAND, size // 5), None
+            if np.count_nonzero(close) >= size // 100:
+                if long:  # words left out or put in move its two ends apart
+                    head, tail = close & (pairs[:, 1] < size // 4), close & (pairs[:, 1] >= size - size // 4)
+                    first = _most_frequent(shifts[head]) if head.any() else shift
+                    last = _most_frequent(shifts[tail]) if tail.any() else shift
+                start = max(0, first - BAND)
+                match = aligned(notice, words[start:max(start, last + size + BAND)], least)
+            if match is None:
+                pairs = pairs[np.abs(shifts - shift) > (size // 10 if long else BAND // 2)]
+                continue
+            n, begin, end = match[0], start + match[1], start + match[2]
+            yield n, begin, end
+            words[begin:end + 1] = 0
+            pairs = pairs[(pairs[:, 0] < begin) | (pairs[:, 0] > end)]
+
     def scan(self, text: str, least: float) -> list[Match]:
         """Notices of which ``text`` holds at least the share ``least`` of the
         words.  Of overlapping ones the longest matched text counts, then the
         larger coverage, then the notice that comes first."""
         lowered = text.lower()
-        words = np.fromiter(map(self.vocabulary.get, _WORDS.findall(lowered), repeat(0)), np.uint64)
+        words = np.fromiter(map(self.vocabulary.get, _WORDS.findall(lowered), repeat(0)), np.int64)
         prints = _fingerprints(words)
         hits = np.flatnonzero(prints)
-        hits = hits[np.isin(prints[hits], self.keys)]
+        hits = hits[self.keys[np.searchsorted(self.keys[:-1], prints[hits])] == prints[hits]]
         if not len(hits):
             return []
-        shifts = sorted({(notice, int(at) - place) for at in hits for notice, place in self.places[int(prints[at])]})
-        found, last = [], (-1, 0)
-        for notice, shift in shifts:
-            if notice == last[0] and shift - last[1] <= BAND // 2:
-                continue
-            last = (notice, shift)
-            name, wanted = self.notices[notice]
-            places = aligned(wanted, words, shift)
-            if len(places) >= least * len(wanted):
-                found.append((len(places), len(places) / len(wanted), -notice, name, places[0], places[-1]))
+        near: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for at in hits.tolist():
+            for notice, place in self.places[int(prints[at])]:
+                near[notice].append((at, place))
+        found = [(n, n / len(self.notices[notice][1]), -notice, self.notices[notice][0], first, last)
+                 for notice, pairs in near.items() if len(pairs) >= self.least_pairs[notice]
+                 for n, first, last in self._copies(self.notices[notice][1], words, np.array(pairs), least)]
         if not found:
             return []
         spans = [m.span() for m in _WORDS.finditer(lowered if len(lowered) == len(text) else text)]

@@ -11,7 +11,7 @@ import pytest
 from shelfwise.llm.cutting_stock import cutting_stock
 from shelfwise.llm.language import identify_languages, learn_languages
 from shelfwise.llm.license_notices import NOTICES
-from shelfwise.llm.licenses import find_notices
+from shelfwise.llm.licenses import NoticeIndex, find_notices
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import pack, token_pieces
@@ -136,6 +136,24 @@ def test_notices_are_found_with_their_spans(spark):
     assert text[found[0].start:found[0].end] == gpl.rstrip(".") and 0.9 < found[1].coverage < 1
 
 
+def test_every_license_text_is_told_from_similar_ones():
+    index = NoticeIndex(NOTICES)
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "BSD-3-Clause", "Unlicense"} <= NOTICES.keys()
+    for name, texts in NOTICES.items():
+        for text in texts:
+            found = index.scan(f"A made-up start. {text} A made-up end.", 0.8)
+            assert [(m.license, m.coverage) for m in found] == [(name, 1)], text[:80]
+
+
+def test_long_license_with_a_paragraph_left_out_or_put_in():
+    words, index = NOTICES["GPL-2.0"][-1].split(), NoticeIndex(NOTICES)
+    for changed in (words[:1000] + words[1100:], words[:1000] + ["invented"] * 100 + words[1000:]):
+        text = " ".join(changed)
+        found, = index.scan(f"Before. {text} After.", 0.8)
+        assert found.license == "GPL-2.0" and found.coverage > 0.95
+        assert (found.start, found.end) == (8, 8 + len(text.rstrip(".")))
+
+
 def test_piece_counts_match_greedy_pieces():
     first, later = {"a", "ab", "abc", "b", "un"}, {"c", "d", "cd", "a", "able", "ab", "b"}
     counter = PieceCounter(first, later)
