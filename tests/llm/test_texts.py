@@ -154,6 +154,12 @@ def test_long_license_with_a_paragraph_left_out_or_put_in():
         assert (found.start, found.end) == (8, 8 + len(text.rstrip(".")))
 
 
+def test_copies_right_after_each_other_are_all_found():
+    notice, index = "Licensed under CC BY 4.0.", NoticeIndex(NOTICES)
+    found = index.scan(" ".join([notice] * 3), 0.8)
+    assert [(m.license, m.start) for m in found] == [("CC-BY-4.0", i * (len(notice) + 1)) for i in range(3)]
+
+
 def test_piece_counts_match_greedy_pieces():
     first, later = {"a", "ab", "abc", "b", "un"}, {"c", "d", "cd", "a", "able", "ab", "b"}
     counter = PieceCounter(first, later)
