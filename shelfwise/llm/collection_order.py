@@ -37,7 +37,9 @@ def repeated_windows(columns: np.ndarray, inside: np.ndarray, length: int) -> np
     order, common = np.arange(n), np.zeros(n, np.int32)  # with the suffix before it in the order
     found = np.zeros(columns.shape, bool)
     for c in range(len(columns) - 1, -1, -1):
-        symbols, real = columns[c, order], inside[c, order]
+        real = inside[c, order]
+        # Cells outside their texts have a symbol of their own, apart from a zero byte.
+        symbols = np.where(real, columns[c, order].astype(np.uint16) + np.uint16(1), np.uint16(0))
         moved = np.argsort(symbols, kind="stable")
         before, after = moved[:-1], moved[1:]
         same = np.flatnonzero(symbols[before] == symbols[after])

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shelfwise.llm.collection_order import repeated_windows
 from shelfwise.llm.cutting_stock import cutting_stock
 from shelfwise.llm.language import identify_languages, learn_languages
 from shelfwise.llm.license_notices import NOTICES
@@ -113,6 +114,20 @@ def test_repeats_match_all_windows(docs, texts, busy_anchor):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_windows_with_zero_bytes():
+    draws, length = np.random.default_rng(7), 3
+    for _ in range(200):
+        columns, inside = draws.integers(0, 2, (8, 6), dtype=np.uint8), np.zeros((8, 6), bool)
+        for text, (start, end) in enumerate(np.sort(draws.integers(0, 9, (6, 2)), axis=1)):
+            inside[start:end, text] = True
+        columns[~inside] = 0
+        expected = np.zeros((8, 6), bool)
+        for c in range(8 - length + 1):
+            window = [columns[c:c + length, t].tobytes() if inside[c:c + length, t].all() else None for t in range(6)]
+            expected[c] = [w is not None and window.count(w) > 1 for w in window]
+        assert (repeated_windows(columns, inside, length) == expected).all()
+
+
 def test_mix_stays_near_targets(spark):
     # Made-up documents of 1 to 40 words in four sources, one without a name.
     rows = [(i, " ".join("w" * (1 + i % 40)), (None, "a", "b", "c")[i % 4]) for i in range(2000)]
