@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,20 +5,6 @@ import pytest
 from shelfwise.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required, no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf(scale: str) -> str:
-    return os.path.join(data_root(), f"sf{scale}")
-
-
-def odd() -> str:
-    """Small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", shuffle_partitions=4,

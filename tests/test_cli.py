@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf
+from tests_support import sf
 from shelfwise.__main__ import find_job, main
 
 

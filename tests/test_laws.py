@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import odd, sf
+from tests_support import odd, sf
 from shelfwise.operators import maintenance as mt
 from shelfwise.operators import volumes as vol
 from shelfwise.plans import catalog, ingest

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf
+from tests_support import sf
 from shelfwise.plans import questions as qs
 from shelfwise.plans.ingest import books_from_records
 from shelfwise.sources import tables

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import odd
+from tests_support import odd
 from shelfwise import schema
 from shelfwise.sources import tables
 from shelfwise.streaming import hourly, loads

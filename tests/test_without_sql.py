@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import odd, sf
+from tests_support import odd, sf
 from shelfwise.functions.folding import fold
 from shelfwise.operators import classify
 from shelfwise.plans import catalog, keywords
