@@ -7,19 +7,18 @@ backs off to its known 4-grams, else its 3-grams, 2-grams or letters.
 
 from __future__ import annotations
 
-import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-_WORDS = re.compile(r"[^\W\d_]+")
+_WORDS = regex.compile(r"\p{L}+")
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -38,7 +37,7 @@ class _WordScores(dict):
 
     def of(self, words: list[str]) -> np.ndarray:
         """The rows of at most ``limit`` words."""
-        new = set(words).difference(self)
+        new = {word for word in words if word not in self}
         if len(self) + len(new) > self.limit:
             self.clear()
             new = set(words)
@@ -81,12 +80,12 @@ def _log_frequencies(counts: dict[str, np.ndarray], least: int = 3) -> tuple[dic
     return {key: i for i, key in enumerate(k for k, keep in zip(counts, often) if keep)}, frequencies[often]
 
 
-def learn_languages(labelled: DataFrame, documents_per_language: int = 500, words_per_document: int = 2000) -> dict:
+def learn_languages(labelled: DataFrame, documents_per_language: int = 500) -> dict:
     """Learn from rows with text and a non-null lang.  The classifier is fitted
     on a bounded sample: per language the ``documents_per_language`` documents
-    with the smallest hash of their id, and of each at most
-    ``words_per_document`` evenly spread words.  Without labelled rows the
-    model knows no language."""
+    with the smallest hash of their id, each read whole.  Repeated rows of an
+    id count as often as they occur, and columns other than doc_id, text and lang
+    are ignored.  Without labelled rows the model knows no language."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)) \
@@ -96,8 +95,7 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 500, word
         seen: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                words = _WORDS.findall(text.lower())
-                seen[lang].update(words[::max(1, math.ceil(len(words) / words_per_document))])
+                seen[lang].update(_WORDS.findall(text.lower()))
         for lang, words in seen.items():
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(words), pa.string()),
                                               "word": list(words), "n": pa.array(words.values(), pa.int64())})
@@ -121,9 +119,11 @@ def identify_languages(docs: DataFrame, model: dict) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1, the share of the chosen language
     in the evidence of an average stretch of ten words) to every document.
 
-    Whole texts are read; no other column is.  A null text, a text without a
-    letter, and any text under a model without languages is ``und`` with score
-    0.  Equal evidence goes to the language that sorts first."""
+    Whole texts are read; no other column is, and all are kept but earlier ones
+    named ``lang_pred`` and ``score``.  A null text, a text without a letter, and
+    any text under a model without languages is ``und`` with score 0.  Equal
+    evidence goes to the language that sorts first.  Repeated rows get equal
+    answers; no rows give none."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     languages = model["languages"]
 
