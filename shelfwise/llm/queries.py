@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.fingerprints import fingerprint_groups
 from shelfwise.llm.language import identify_languages, learn_languages
 from shelfwise.llm.license_notices import NOTICES
 from shelfwise.llm.licenses import find_notices
@@ -19,6 +20,7 @@ from shelfwise.llm.neighbours import nearest_by_cosine
 from shelfwise.llm.packing import pack, token_pieces
 from shelfwise.llm.piece_counts import count_pieces
 from shelfwise.llm.repeated_passages import remove_repeats
+from shelfwise.llm.resampling import resample
 from shelfwise.llm.token_files import encode_to_files
 from shelfwise.llm.top_k import top_k_inner_product
 
@@ -100,3 +102,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     return remove_repeats(documents(spark, tables_dir).select("doc_id", "text")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text_bytes", 256).alias("kept_sha256"))
+
+
+def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group: doc_id,
+    fingerprint (16 hexadecimal digits), component_id."""
+    hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return fingerprint_groups(documents(spark, tables_dir)).withColumn("fingerprint", hexadecimal)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents drawn for being like the benchmark texts: doc_id,
+    n_features, weight, score, rank."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return resample(documents(spark, tables_dir), benchmark, percent=25) \
+        .select("doc_id", "n_features", "weight", "score", "rank")

@@ -1,4 +1,4 @@
-"""Hashes of many substrings at once.
+"""Words of long texts, and hashes of many substrings at once.
 
 A prefix hash of the bytes turns the hash of any substring into one
 subtraction and one product modulo 2**64, so whole texts are hashed with a few
@@ -7,6 +7,7 @@ array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,3 +50,16 @@ class SubstringHashes:
         """The hash of every substring of ``length`` bytes."""
         n = max(0, len(self._prefix) - length)
         return scrambled((self._prefix[length:length + n] - self._prefix[:n]) * self._inverse[:n])
+
+
+def word_slices(text: bytes, overlap: int, size: int = 100_000) -> Iterator[list[bytes]]:
+    """The words of a text between ASCII white space, ``size`` at a time, so that a
+    very long text never has all its words in memory.  Each slice but the first
+    begins with the last ``overlap`` words of the one before."""
+    words: list[bytes] = []
+    while text:
+        carried = words[len(words) - overlap:] if words else []
+        words = text.split(None, size)
+        text = words.pop() if len(words) > size else b""
+        if words:
+            yield (words := carried + words)
