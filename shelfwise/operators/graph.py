@@ -25,9 +25,18 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
+    """Join ``rows`` with one row of ``totals`` (an aggregate by ``keys``) per key.
+
+    Without the hash as a further key, Spark joins on the partitions that the
+    aggregate already has, and can't deal those of a hot key over several tasks."""
+    again = F.xxhash64(*keys).alias("_again")
+    return rows.select("*", again).join(totals.select("*", again), [*keys, "_again"]).drop("_again")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
-    out = e.where(F.col("dst") > F.col("src")).join(m, "src") \
+    out = _join_totals(e.where(F.col("dst") > F.col("src")), m, "src") \
         .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     return _symmetric(out)
 
@@ -35,7 +44,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     low = e.where(F.col("dst") <= F.col("src"))
     m = low.groupBy("src").agg(F.min("dst").alias("_m"))
-    spokes = low.join(m, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    spokes = _join_totals(low, m, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     centre = m.select("src", F.col("_m").alias("dst"))
     return _symmetric(spokes.unionByName(centre))
 
@@ -82,13 +91,13 @@ def _star_edges(members: DataFrame, group_cols: list[str], node: str,
         merged = exact.groupBy(*keys).agg(F.min("_rep").alias("_rep"))
         exact = exact.select(*group_cols, *keys).join(merged, [f"_g{i}" for i in range(len(group_cols))]) \
             .select(*group_cols, "_rep")
-    return members.join(exact, group_cols).where(F.col(node) != F.col("_rep")) \
+    return _join_totals(members, exact, *group_cols).where(F.col(node) != F.col("_rep")) \
         .select(F.col(node).alias("src"), F.col("_rep").alias("dst"))
 
 
 def _sized(labels: DataFrame, node_name: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "component").select(
+    return _join_totals(labels, sizes, "component").select(
         F.col("node").alias(node_name), F.col("component").alias("group_id"), "group_size")
 
 

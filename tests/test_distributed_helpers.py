@@ -93,3 +93,32 @@ def test_max_before_matches_brute_force(spark):
     for i, a, _ in rows:
         earlier = [f for _, a2, f in rows if a2 < a]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_a_giant_component_is_dealt_over_several_tasks(spark, monkeypatch):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key) for key in small}
+    tasks = []
+
+    def counted(rows, totals, *keys):
+        joined = join(rows, totals, *keys)
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+        tasks.append(sum(row["count"] > 1000 for row in per_task))
+        return joined
+
+    join = graph._join_totals
+    monkeypatch.setattr(graph, "_join_totals", counted)
+    # One centre with 200,000 neighbours, and a chain that takes more than one round.
+    edges = spark.range(1, 200_001).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst")) \
+        .union(spark.range(300_000, 300_050).selectExpr("id", "id + 1")).repartition(16)
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        sizes = graph.connected_components(edges).groupBy("component").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, sizes)) == [(0, 200_001), (300_000, 51)]
+    assert tasks and max(tasks) > 2
