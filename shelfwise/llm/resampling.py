@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,11 @@ class RunTable:
     bytes.  ``slots`` holds the slot of each occurrence; ``bucket`` and ``count``
     have an entry per slot."""
 
-    def __init__(self, text: bytes, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, buckets: int):
+    key = staticmethod(xxh64_intdigest)
+
+    def __init__(self, runs: list[bytes], text: bytes, starts: np.ndarray, ends: np.ndarray, buckets: int):
+        """``runs`` are the bytes of ``text`` between ``starts`` and ``ends``."""
+        keys = np.fromiter(map(self.key, runs), np.uint64, len(runs))
         self._bytes = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text + bytes(8), np.uint8), 8)
         self._starts, self._lengths = starts, ends - starts
         size = 1 << (2 * len(keys)).bit_length()
@@ -54,8 +58,7 @@ class RunTable:
         used = np.flatnonzero(owners >= 0)
         self.count = np.bincount(self.slots, minlength=size)
         self.bucket = np.zeros(size, np.int64)
-        self.bucket[used] = [zlib.crc32(text[a:b]) % buckets
-                             for a, b in zip(starts[owners[used]].tolist(), ends[owners[used]].tolist())]
+        self.bucket[used] = np.fromiter(map(zlib.crc32, map(runs.__getitem__, owners[used].tolist())), np.int64, len(used)) % buckets
 
     def _equal(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether occurrences have the same bytes, compared eight at a time."""
@@ -85,16 +88,15 @@ def _tables(texts: Iterator[bytes], buckets: int) -> Iterator[tuple[np.ndarray,
         fresh = place >= np.repeat([carried for _, carried, _ in parts], sizes)  # not seen in the slice before
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         starts = np.append(0, ends[:-1] + 1)
-        found = []
+        runs: list[bytes] = []
+        places = []
         for n in range(1, LONGEST_RUN + 1):
             last = np.arange(n - 1, len(words))
-            first = last - n + 1
-            runs = words if n == 1 else map(b" ".join, zip(*(words[i:] for i in range(n))))
-            keys = np.fromiter(map(xxh64_intdigest, runs), np.uint64, len(last))
-            kept = (part[first] == part[last]) & fresh[last]
-            found.append((starts[first][kept], ends[last][kept], keys[kept], row[last][kept]))
-        run_starts, run_ends, keys, rows = (np.concatenate(column) for column in zip(*found))
-        return rows, RunTable(b" ".join(words), run_starts, run_ends, keys, buckets), row[fresh]
+            kept = (part[last - n + 1] == part[last]) & fresh[last]
+            runs += compress(words if n == 1 else map(b" ".join, zip(*(words[i:] for i in range(n)))), kept.tolist())
+            places.append((starts[last - n + 1][kept], ends[last][kept], row[last][kept]))
+        run_starts, run_ends, rows = (np.concatenate(column) for column in zip(*places))
+        return rows, RunTable(runs, b" ".join(words), run_starts, run_ends, buckets), row[fresh]
 
     for row, text in enumerate(texts):
         carried = 0

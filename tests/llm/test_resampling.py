@@ -60,11 +60,12 @@ def test_long_text_gives_the_weight_of_its_parts(spark):
     assert (one.n_words, one.n_features) == (800_000, 1_599_999) and one.weight == two.weight == 0
 
 
-def test_runs_with_equal_keys_are_told_apart_by_their_bytes():
+def test_runs_with_equal_keys_are_told_apart_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(RunTable, "key", staticmethod(lambda run: 7))
     text = b"alpha beta alpha gamma-longer-than-eight gamma-longer-than-eighT"
     edges = [(0, 5), (6, 10), (11, 16), (17, 40), (41, 64)]
     starts, ends = np.array(edges).T
-    table = RunTable(text, starts, ends, np.full(5, 7, np.uint64), 1000)
+    table = RunTable([text[a:b] for a, b in edges], text, starts, ends, 1000)
     assert table.slots[0] == table.slots[2] and len(set(table.slots.tolist())) == 4
     assert [table.count[s] for s in table.slots] == [2, 1, 2, 1, 1]
     assert [table.bucket[s] for s in table.slots] == [zlib.crc32(text[a:b]) % 1000 for a, b in edges]
