@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import text as tx
 from shelfwise.functions.stats import mean_of
-from shelfwise.operators.questions import _not_na, ci_group
+from shelfwise.operators.questions import not_na, ci_group
 
 
 def keyword_format_summary(books: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def keyword_top_publishers(books: DataFrame) -> DataFrame:
     exact = books.groupBy("search_key", "publisher").agg(F.count(F.lit(1)).alias("n"))
     g = exact.groupBy("search_key", tx.ci("publisher").alias("_k")).agg(
         F.min("publisher").alias("publisher"), F.sum("n").alias("book_count"))
-    g = g.where(_not_na("_k"))
+    g = g.where(not_na("_k"))
     best = g.groupBy("search_key").agg(F.max("book_count").alias("_best"))
     return g.join(best, ["search_key"]).where(F.col("book_count") == F.col("_best")) \
         .select("search_key", "publisher", "book_count")
@@ -97,7 +97,7 @@ def approx_heavy_publishers(books: DataFrame, share: float = 0.01) -> DataFrame:
     aggregation is a map-side-combined count over distinct spellings, which
     costs no more than a sketch at any scale.
     """
-    g = ci_group(books, ["publisher"]).where(_not_na("_k0"))
+    g = ci_group(books, ["publisher"]).where(not_na("_k0"))
     total = books.agg(F.count(F.lit(1))).scalar()
     return g.where(F.col("n") > total * share).select("publisher", F.col("n").alias("approx_count"))
 
@@ -113,7 +113,7 @@ def publisher_aliases(books: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("spelling_count"),
         F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("_neg"), F.col("publisher").alias("_s"))))
         .alias("_ranked"))
-    return g.where((F.col("spelling_count") > 1) & _not_na("_k")).select(
+    return g.where((F.col("spelling_count") > 1) & not_na("_k")).select(
         "publisher", "book_count", "spelling_count",
         F.transform("_ranked", lambda x: x["_s"]).alias("spellings"),
         F.transform("_ranked", lambda x: -x["_neg"]).alias("spelling_books"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text as tx
+from shelfwise.operators.joins import join_totals
 from shelfwise.session import checkpoint_root
 
 
@@ -25,18 +26,9 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
-    """Join ``rows`` with one row of ``totals`` (an aggregate by ``keys``) per key.
-
-    Without the hash as a further key, Spark joins on the partitions that the
-    aggregate already has, and can't deal those of a hot key over several tasks."""
-    again = F.xxhash64(*keys).alias("_again")
-    return rows.select("*", again).join(totals.select("*", again), [*keys, "_again"]).drop("_again")
-
-
 def _large_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
-    out = _join_totals(e.where(F.col("dst") > F.col("src")), m, "src") \
+    out = join_totals(e.where(F.col("dst") > F.col("src")), m, "src") \
         .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     return _symmetric(out)
 
@@ -44,7 +36,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     low = e.where(F.col("dst") <= F.col("src"))
     m = low.groupBy("src").agg(F.min("dst").alias("_m"))
-    spokes = _join_totals(low, m, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    spokes = join_totals(low, m, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     centre = m.select("src", F.col("_m").alias("dst"))
     return _symmetric(spokes.unionByName(centre))
 
@@ -91,13 +83,13 @@ def _star_edges(members: DataFrame, group_cols: list[str], node: str,
         merged = exact.groupBy(*keys).agg(F.min("_rep").alias("_rep"))
         exact = exact.select(*group_cols, *keys).join(merged, [f"_g{i}" for i in range(len(group_cols))]) \
             .select(*group_cols, "_rep")
-    return _join_totals(members, exact, *group_cols).where(F.col(node) != F.col("_rep")) \
+    return join_totals(members, exact, *group_cols).where(F.col(node) != F.col("_rep")) \
         .select(F.col(node).alias("src"), F.col("_rep").alias("dst"))
 
 
 def _sized(labels: DataFrame, node_name: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return _join_totals(labels, sizes, "component").select(
+    return join_totals(labels, sizes, "component").select(
         F.col("node").alias(node_name), F.col("component").alias("group_id"), "group_size")
 
 
@@ -114,6 +106,24 @@ def same_work_groups(books: DataFrame) -> DataFrame:
     return _sized(labels, "book_id")
 
 
+def merge_editions(books: DataFrame) -> DataFrame:
+    """One row per work: the editions that ``same_work_groups`` finds, or a book
+    alone.  Title and authors are those of the edition with the most ratings."""
+    groups = same_work_groups(books).select("book_id", F.col("group_id").alias("_group"))
+    rated = F.col("averageRating").isNotNull() & (F.col("ratingsCount") > 0)
+    count = F.when(rated, F.col("ratingsCount").cast("double"))
+    known = F.struct(F.col("ratingsCount").isNull(), -F.col("ratingsCount").cast("long"), "book_id")
+    return books.join(groups, "book_id", "left").groupBy(F.coalesce("_group", "book_id").alias("work_id")).agg(
+        F.count(F.lit(1)).alias("editions"),
+        F.min_by(F.struct("book_title", "book_authors"), known).alias("_shown"),
+        F.min(F.when(tx.is_four_digit_year("year"), F.col("year")).try_cast("int")).alias("first_year"),
+        F.coalesce(F.bool_or("isEbook"), F.lit(False)).alias("has_ebook"),
+        F.coalesce(F.bool_or(~F.col("isEbook")), F.lit(False)).alias("has_physical"),
+        F.sum("ratingsCount").alias("ratings_count"),
+        (F.sum(count * F.col("averageRating").cast("double")) / F.sum(count)).alias("average_rating")) \
+        .select("work_id", "editions", "_shown.*", "first_year", "has_ebook", "has_physical", "ratings_count", "average_rating")
+
+
 def coauthor_groups(books: DataFrame) -> DataFrame:
     """Authors connected through co-written books, transitively; authors
     without co-authors form groups of one."""

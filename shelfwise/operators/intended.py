@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text as tx
 from shelfwise.functions.stats import mean_of
-from shelfwise.operators.questions import _not_na, ci_group
+from shelfwise.operators.questions import not_na, ci_group
 
 
 def best_rated_publishers(books: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def best_rated_publishers(books: DataFrame) -> DataFrame:
     """
     g = ci_group(books, ["publisher"], {"s": F.col("averageRating"),
                                         "c": F.col("averageRating").isNotNull().cast("long")})
-    g = g.where(_not_na("_k0") & (F.col("c") > 0)).withColumn("_mean", mean_of(F.col("s"), F.col("c")))
+    g = g.where(not_na("_k0") & (F.col("c") > 0)).withColumn("_mean", mean_of(F.col("s"), F.col("c")))
     best = g.agg(F.max("_mean")).scalar()
     return g.where(F.col("_mean") == best).select(
         F.col("publisher").alias("PUBLISHER"),
@@ -68,7 +68,7 @@ def same_author_year_books(books: DataFrame) -> DataFrame:
     and joined back on the exact spelling, so a very large group is
     aggregated map-side instead of being held by one window task.
     """
-    known = books.where(_not_na("book_authors") & _not_na("year"))
+    known = books.where(not_na("book_authors") & not_na("year"))
     exact = known.groupBy("book_authors", "year").agg(F.count(F.lit(1)).alias("n"))
     merged = exact.withColumn(
         "_total", F.sum("n").over(Window.partitionBy(tx.ci("book_authors"), tx.ci("year"))))

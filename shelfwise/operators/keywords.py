@@ -7,11 +7,12 @@ ids add no volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import is_blank, normalize_keyword
+from shelfwise.functions.text import WHITESPACE_CHARS, is_blank, normalize_keyword
 from shelfwise.functions.typing import to_amount
+from shelfwise.operators import sequences as seq
 from shelfwise.operators import volumes as vol
 
 
@@ -100,3 +101,24 @@ def approx_price_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFra
         F.percentile_approx("amount", [0.5, 0.9], accuracy).alias("_q"))
     return g.select("currency", "n", F.col("_q")[0].cast("decimal(10,2)").alias("p50"),
                     F.col("_q")[1].cast("decimal(10,2)").alias("p90"))
+
+
+def keyword_words(keyword: str) -> Column:
+    """The distinct lower-case words between white space, in code-point order."""
+    spaced = F.translate(normalize_keyword(keyword), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_sort(F.array_distinct(F.split(spaced, " +")))
+
+
+def keyword_refinements(searches: DataFrame, rows_per_bucket: int = seq.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Searches that add words to, or drop words from, the same user's search just
+    before: query_id, user_id, previous_query_id, change and the words.  A user with
+    more than ``rows_per_bucket`` searches is read in several tasks."""
+    known = searches.where(F.col("user_id").isNotNull() & ~is_blank("keyword")).select(
+        "user_id", "submitted_at", "query_id", keyword_words("keyword").alias("_words"))
+    bucketed, split = seq.bucketize(known.withColumn("_search", F.struct("query_id", "_words")), "user_id", "submitted_at", rows_per_bucket)
+    pairs = seq.with_previous(bucketed, "user_id", ["submitted_at", "query_id"], "_search", "_before", split)
+    added, dropped = F.array_except("_words", "_before._words"), F.array_except("_before._words", "_words")
+    change = F.when((F.size(dropped) == 0) & (F.size(added) > 0), "narrowed").when((F.size(added) == 0) & (F.size(dropped) > 0), "widened")
+    return pairs.where(F.col("_before").isNotNull()).withColumn("change", change).where("change is not null").select(
+        "query_id", "user_id", F.col("_before.query_id").alias("previous_query_id"), "change",
+        F.when(F.col("change") == "narrowed", added).otherwise(dropped).alias("words"))

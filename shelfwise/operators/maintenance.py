@@ -7,6 +7,8 @@ splits any skewed partition.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +39,15 @@ def upsert(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.select(*schema.BOOK_COLUMNS).unionByName(kept.select(*schema.BOOK_COLUMNS))
 
 
-def compare(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Classify every id as new, missing, changed or unchanged."""
-    b = batch.select("book_id", *[F.col(c).alias(f"b_{c}") for c in COMPARED_COLUMNS],
+def compare(batch: DataFrame, stored: DataFrame, columns: list[str] = COMPARED_COLUMNS) -> DataFrame:
+    """Classify every id as new, missing, changed or unchanged in ``columns``."""
+    b = batch.select("book_id", *[F.col(c).alias(f"b_{c}") for c in columns],
                      F.lit(True).alias("_in_b"))
-    s = stored.select("book_id", *[F.col(c).alias(f"s_{c}") for c in COMPARED_COLUMNS],
+    s = stored.select("book_id", *[F.col(c).alias(f"s_{c}") for c in columns],
                       F.lit(True).alias("_in_s"))
     j = b.join(s, "book_id", "full_outer")
     diffs = F.filter(F.array(*[F.when(~F.col(f"b_{c}").eqNullSafe(F.col(f"s_{c}")), F.lit(c))
-                               for c in COMPARED_COLUMNS]), lambda x: x.isNotNull())
+                               for c in columns]), lambda x: x.isNotNull())
     both = F.col("_in_b").isNotNull() & F.col("_in_s").isNotNull()
     status = (F.when(F.col("_in_s").isNull(), F.lit("new"))
               .when(F.col("_in_b").isNull(), F.lit("missing"))
@@ -55,6 +57,25 @@ def compare(batch: DataFrame, stored: DataFrame) -> DataFrame:
                     F.when(both, diffs).otherwise(empty).alias("changed_columns"))
 
 
+def snapshot_diff(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Books that two versions of the catalogue don't share: added, removed or
+    changed, with the columns that differ.  Texts are compared exactly."""
+    rows = compare(newer, older, [c for c in schema.BOOK_COLUMNS if c != "book_id"])
+    status = F.when(F.col("status") == "new", "added").when(F.col("status") == "missing", "removed").otherwise("changed")
+    return rows.where("status != 'unchanged'").select("book_id", status.alias("status"), "changed_columns")
+
+
+def stale_books(records: DataFrame, stored: DataFrame, days: int = 7, as_of: datetime | None = None) -> DataFrame:
+    """Stored books that differ from their latest landed record although that was
+    fetched more than ``days`` days before ``as_of`` (by default the latest fetch)."""
+    seen = records.where(vol.has_id()).groupBy(F.substring(vol.trimmed_id(), 1, schema.STORED_WIDTHS["book_id"]).alias("book_id")) \
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
+    now = F.lit(as_of) if as_of else records.agg(F.max("fetched_at")).scalar()
+    old = seen.where(F.unix_micros("last_fetched_at") < F.unix_micros(now) - days * 86_400_000_000)
+    changed = compare(latest_books(records), stored).where("status = 'changed'")
+    return changed.join(old, "book_id").select("book_id", "last_fetched_at", "changed_columns")
+
+
 def _tracked_records(records: DataFrame) -> DataFrame:
     """Records with a usable id, keyed by trimmed id.
 

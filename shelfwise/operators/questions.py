@@ -19,6 +19,7 @@ resulting numbers, so the table is aggregated once, not once per use.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +33,22 @@ def _exact(value: int) -> Column:
     return F.lit(str(value)).cast("decimal(38,0)")
 
 
-def _not_na(c: str) -> Column:
+def not_na(c: str) -> Column:
     return ~F.coalesce(tx.ci_equals(c, "NA"), F.lit(False))
 
 
-def ci_group(df: DataFrame, keys: list[str], sums: dict[str, Column] | None = None) -> DataFrame:
-    """Group rows on ``keys`` ignoring case and accents.
+def ci_group(df: DataFrame, keys: list[str], sums: dict[str, Column] | None = None,
+             within: Sequence[str] = ()) -> DataFrame:
+    """Group rows on ``keys`` ignoring case and accents, and exactly on the
+    columns ``within``.
 
     ``sums`` maps output names to per-row values to add up (default: a row
     count ``n``).  Returns one row per group with each key shown as its
     smallest spelling and the collated keys as ``_k0``, ``_k1``, ...
     """
     sums = sums or {"n": F.lit(1)}
-    exact = df.groupBy(*keys).agg(*[F.sum(v).alias(k) for k, v in sums.items()])
-    return exact.groupBy(*[tx.ci(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+    exact = df.groupBy(*within, *keys).agg(*[F.sum(v).alias(k) for k, v in sums.items()])
+    return exact.groupBy(*within, *[tx.ci(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
         *[F.min(k).alias(k) for k in keys],
         *[F.sum(k).alias(k) for k in sums])
 
@@ -64,14 +67,14 @@ def top_publishers(books: DataFrame) -> DataFrame:
     g = ci_group(books, ["publisher"])
     # A conditional max keeps both uses of ``g`` identical, so the grouping
     # shuffle is computed once and reused by the scalar subquery.
-    best = g.agg(F.max(F.when(_not_na("_k0"), F.col("n")))).scalar()
+    best = g.agg(F.max(F.when(not_na("_k0"), F.col("n")))).scalar()
     return g.where(F.col("n") == best).select("publisher", F.col("n").alias("publisher_count"))
 
 
 def publishers_of_top_rated_books(books: DataFrame) -> DataFrame:
     """One row per book at the highest rating of all with a named publisher."""
     top = books.agg(F.max("averageRating")).scalar()
-    return books.where((F.col("averageRating") == top) & _not_na("publisher")) \
+    return books.where((F.col("averageRating") == top) & not_na("publisher")) \
         .select(F.col("publisher").alias("PUBLISHER"), F.col("averageRating").alias("AVERAGE_RATING"))
 
 
@@ -82,22 +85,28 @@ def most_expensive_books(books: DataFrame, k: int = 5) -> DataFrame:
                          F.col("amount_retailPrice").alias("RETAIL_PRICE"))
 
 
+def is_long_and_recent(after: int = 2010, min_pages: int = 500) -> Column:
+    return (tx.leading_number("year") > after) & (F.col("pageCount") >= min_pages)
+
+
 def long_recent_books(books: DataFrame, after: int = 2010, min_pages: int = 500) -> DataFrame:
     """Books published after ``after`` with at least ``min_pages`` pages."""
-    return books.where((tx.leading_number("year") > after) & (F.col("pageCount") >= min_pages)) \
+    return books.where(is_long_and_recent(after, min_pages)) \
         .select(F.col("book_title").alias("BOOK"), F.col("year").alias("YEAR"),
                 F.col("pageCount").alias("PAGES"))
 
 
-def discounted_books(books: DataFrame, pct: int = 20) -> DataFrame:
-    """Books whose retail price is more than ``pct`` percent below list.
-
-    Compared by cross-multiplication, so the test is exact.
-    """
+def is_discounted(pct: int = 20) -> Column:
+    """Whether the retail price is more than ``pct`` percent below list, compared
+    by cross-multiplication, so the test is exact."""
     lst, ret = F.col("amount_listPrice"), F.col("amount_retailPrice")
     off = (lst - ret) * 100
-    cond = F.when(lst > 0, off > lst * pct).when(lst < 0, off < lst * pct)
-    return books.where(F.coalesce(cond, F.lit(False))).select("book_title")
+    return F.coalesce(F.when(lst > 0, off > lst * pct).when(lst < 0, off < lst * pct), F.lit(False))
+
+
+def discounted_books(books: DataFrame, pct: int = 20) -> DataFrame:
+    """Books whose retail price is more than ``pct`` percent below list."""
+    return books.where(is_discounted(pct)).select("book_title")
 
 
 def avg_pages_by_format(books: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def avg_pages_by_format(books: DataFrame) -> DataFrame:
 
 def top_author_lists(books: DataFrame, k: int = 3) -> DataFrame:
     """Top k whole author strings by book count, 'NA' excluded."""
-    g = ci_group(books, ["book_authors"]).where(_not_na("_k0"))
+    g = ci_group(books, ["book_authors"]).where(not_na("_k0"))
     return g.orderBy(F.col("n").desc(), F.col("book_authors").asc()).limit(k) \
         .select("book_authors", F.col("n").alias("book_count"))
 
@@ -117,7 +126,7 @@ def top_author_lists(books: DataFrame, k: int = 3) -> DataFrame:
 def prolific_publishers(books: DataFrame, more_than: int = 10) -> DataFrame:
     """Named publishers with more than ``more_than`` titled books."""
     g = ci_group(books, ["publisher"], {"n": F.col("book_title").isNotNull().cast("long")})
-    return g.where(_not_na("_k0") & (F.col("n") > more_than)) \
+    return g.where(not_na("_k0") & (F.col("n") > more_than)) \
         .select(F.col("publisher").alias("PUBLISHER"), F.col("n").alias("NUMBER_OF_BOOKS"))
 
 
@@ -125,15 +134,18 @@ def avg_pages_by_category(books: DataFrame) -> DataFrame:
     """Mean page count per whole category string, half up to a whole number."""
     g = ci_group(books, ["categories"], {"s": F.col("pageCount").cast("long"),
                                          "c": F.col("pageCount").isNotNull().cast("long")})
-    return g.where(_not_na("_k0")).select(
+    return g.where(not_na("_k0")).select(
         F.col("categories").alias("CATEGORIES"),
         F.round(mean_of(F.col("s"), F.col("c")), 0).cast("bigint").alias("PAGES"))
 
 
+def has_many_authors(more_than: int = 3) -> Column:
+    return F.regexp_count(F.col("book_authors"), F.lit(",")) + 1 > more_than
+
+
 def many_author_books(books: DataFrame, more_than: int = 3) -> DataFrame:
     """Books whose author string has at least ``more_than`` commas."""
-    commas = F.regexp_count(F.col("book_authors"), F.lit(","))
-    return books.where(commas + 1 > more_than).select(
+    return books.where(has_many_authors(more_than)).select(
         F.col("book_title").alias("BOOKS"), F.col("book_authors").alias("AUTHORS"))
 
 
@@ -153,7 +165,7 @@ def above_average_ratings_count(books: DataFrame) -> DataFrame:
 
 def repeated_titles(books: DataFrame, more_than: int = 2) -> DataFrame:
     """Title, authors and year combinations stored more than twice."""
-    known = books.where(_not_na("book_authors") & _not_na("year"))
+    known = books.where(not_na("book_authors") & not_na("year"))
     g = ci_group(known, ["book_title", "book_authors", "year"])
     return g.where(F.col("n") > more_than).select(
         F.col("book_title").alias("BOOKS"), F.col("book_authors").alias("AUTHORS"),
@@ -204,7 +216,7 @@ def multi_year_authors(books: DataFrame, years: int = 3) -> DataFrame:
 
 def multi_publisher_authors(books: DataFrame) -> DataFrame:
     """Author strings and years with books under more than one publisher."""
-    known = books.where(_not_na("book_authors") & _not_na("year"))
+    known = books.where(not_na("book_authors") & not_na("year"))
     exact = known.groupBy("book_authors", "year", "publisher").agg(F.count(F.lit(1)).alias("n"))
     g = exact.groupBy(tx.ci("book_authors").alias("_a"), tx.ci("year").alias("_y")).agg(
         F.min("book_authors").alias("AUTHORS"), F.min("year").alias("YEAR"),

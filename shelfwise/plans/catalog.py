@@ -57,6 +57,20 @@ def compare_batch_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.compare(batch, tables.catalog_books(spark, tables_dir))
 
 
+def catalog_snapshot_diff(spark: SparkSession, tables_dir: str, older: DataFrame | None = None,
+                          newer: DataFrame | None = None) -> DataFrame:
+    """Books added, removed and changed between two versions of the stored
+    catalogue; by default the landed previous one and the current one."""
+    older = tables.catalog_previous(spark, tables_dir) if older is None else older
+    newer = tables.catalog_books(spark, tables_dir) if newer is None else newer
+    return mt.snapshot_diff(older, newer)
+
+
+def stale_catalog_books(spark: SparkSession, tables_dir: str, days: int = 7, as_of=None) -> DataFrame:
+    """Stored books that differ from their latest landed record, itself older than ``days``."""
+    return mt.stale_books(tables.volume_records(spark, tables_dir), tables.catalog_books(spark, tables_dir), days, as_of)
+
+
 def books_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned history of titles, prices and rating counts."""
     return mt.books_history(tables.volume_records(spark, tables_dir))

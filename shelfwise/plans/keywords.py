@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import activity
 from shelfwise.operators import keywords as kw
+from shelfwise.operators import search
+from shelfwise.operators.keyword_questions import keyword_question_answers as answers
 from shelfwise.sources import tables
 
 
@@ -37,3 +39,23 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily landing latency of volume records."""
     return activity.arrival_delays(tables.volume_records(spark, tables_dir))
+
+
+def keyword_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per searched keyword, the stored titles that contain it."""
+    return search.keyword_title_matches(tables.search_log(spark, tables_dir), tables.catalog_books(spark, tables_dir))
+
+
+def rank_books_for_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most relevant stored books for every keyword that visitors typed."""
+    return search.rank_books_for_keywords(tables.user_searches(spark, tables_dir), tables.catalog_books(spark, tables_dir), k)
+
+
+def keyword_refinements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches with which a visitor narrowed or widened the one before."""
+    return kw.keyword_refinements(tables.user_searches(spark, tables_dir))
+
+
+def keyword_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue questions, answered for the books of every loaded keyword."""
+    return answers(tables.catalog_books(spark, tables_dir))

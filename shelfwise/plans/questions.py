@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog_stats as cs
-from shelfwise.operators import classify, matching
+from shelfwise.operators import classify
 from shelfwise.operators import graph
 from shelfwise.operators import intended as iv
 from shelfwise.operators import questions as q
 from shelfwise.operators import reports as rp
 from shelfwise.plans.store import TableStore
-from shelfwise.sources.tables import catalog_books, search_log
+from shelfwise.sources.tables import catalog_books
 
 
 def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,18 +216,17 @@ def same_work_groups(spark, tables_dir):
     return graph.same_work_groups(_books(spark, tables_dir))
 
 
+def merge_editions(spark, tables_dir):
+    """One row per work with its editions, formats, first year and overall rating."""
+    return graph.merge_editions(_books(spark, tables_dir))
+
+
 def coauthor_groups(spark, tables_dir):
     """Authors connected through co-written books, transitively; authors without co-authors form
     groups of one."""
     return graph.coauthor_groups(_books(spark, tables_dir))
 
 
-def keyword_title_matches(spark, tables_dir):
-    """Per normalised keyword: searches, and stored titles containing it (ignoring case and
-    accents)."""
-    return matching.keyword_title_matches(search_log(spark, tables_dir), _books(spark, tables_dir))
-
-
 def infer_missing_categories(spark, tables_dir, store: TableStore | None = None):
     """Predict missing categories; the held-out accuracy of the same
     training recipe is written to the ``category_model_metrics`` table."""

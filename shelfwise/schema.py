@@ -71,6 +71,14 @@ FETCH_PAGES = T.StructType([
     T.StructField("body", S),
 ])
 
+# Keywords as visitors typed them; user_id is null for those not signed in.
+USER_SEARCHES = T.StructType([
+    T.StructField("query_id", T.LongType(), False),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("keyword", S),
+    T.StructField("submitted_at", T.TimestampType(), False),
+])
+
 VOLUME_RECORDS = T.StructType([
     T.StructField("record_id", T.LongType(), False),
     T.StructField("search_id", T.LongType(), False),

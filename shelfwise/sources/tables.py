@@ -15,6 +15,8 @@ LANDED = {
     "fetch_pages": schema.FETCH_PAGES,
     "volume_records": schema.VOLUME_RECORDS,
     "catalog_books": schema.BOOKS,
+    "catalog_previous": schema.BOOKS,
+    "user_searches": schema.USER_SEARCHES,
 }
 
 
@@ -45,3 +47,12 @@ def volume_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_books")
+
+
+def catalog_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored catalogue one version earlier."""
+    return read_table(spark, tables_dir, "catalog_previous")
+
+
+def user_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "user_searches")

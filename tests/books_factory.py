@@ -14,7 +14,7 @@ _MONEY = {"averageRating", "amount_listPrice", "amount_retailPrice"}
 def make_books(spark, rows: list[dict]):
     out = []
     for i, r in enumerate(rows):
-        row = dict(_DEFAULTS, book_id=f"b{i:04d}", **r)
+        row = {**_DEFAULTS, "book_id": f"b{i:04d}", **r}
         for k in _MONEY:
             if row[k] is not None:
                 row[k] = Decimal(str(row[k]))

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-VIEWS = ("catalog_books", "search_log", "fetch_pages", "volume_records")
+VIEWS = ("catalog_books", "catalog_previous", "search_log", "fetch_pages", "volume_records", "user_searches")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

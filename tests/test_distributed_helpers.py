@@ -108,8 +108,8 @@ def test_a_giant_component_is_dealt_over_several_tasks(spark, monkeypatch):
         tasks.append(sum(row["count"] > 1000 for row in per_task))
         return joined
 
-    join = graph._join_totals
-    monkeypatch.setattr(graph, "_join_totals", counted)
+    join = graph.join_totals
+    monkeypatch.setattr(graph, "join_totals", counted)
     # One centre with 200,000 neighbours, and a chain that takes more than one round.
     edges = spark.range(1, 200_001).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst")) \
         .union(spark.range(300_000, 300_050).selectExpr("id", "id + 1")).repartition(16)

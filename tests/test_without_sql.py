@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests_support import odd, sf
-from shelfwise.functions.folding import fold
+from tests_support import fold, odd, sf
 from shelfwise.operators import classify
 from shelfwise.plans import catalog, keywords
 from shelfwise.plans import questions as qs
@@ -139,15 +138,6 @@ def test_run_question_sql_refuses_to_write(spark, tmp_path):
     assert catalog.run_question_sql(spark, d, query, {}).first()["a"] == 1
 
 
-def test_keyword_title_matches_in_chunks(spark):
-    d = sf("0.1")
-    one = sorted(map(tuple, qs.keyword_title_matches(spark, d).collect()))
-    from shelfwise.operators import matching
-    many = sorted(map(tuple, matching.keyword_title_matches(
-        tables.search_log(spark, d), tables.catalog_books(spark, d), max_keywords_per_pass=7).collect()))
-    assert one == many
-
-
 def test_arrival_delays_against_pandas(spark):
     from shelfwise.plans import keywords as kw_jobs
     d = sf("0.1")

@@ -1,6 +1,7 @@
 """Helpers shared by several test modules."""
 
 import os
+import unicodedata
 
 from books_factory import make_books
 
@@ -21,3 +22,9 @@ def odd() -> str:
 
 def books_with(spark, **values):
     return make_books(spark, [values])
+
+
+def fold(text: str) -> str:
+    """Case-folded and without accents: 'Café' and 'CAFE' both give 'cafe'."""
+    decomposed = unicodedata.normalize("NFKD", text.casefold())
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
