@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 _PLACE_BITS = 27  # a filter of 16 MB
 
 
-def _possibly_among(ids: DataFrame) -> Column:
+def possibly_among(ids: DataFrame) -> Column:
     """Whether a row's doc_id may be in ``ids``; false only if it isn't."""
     mask, key = (1 << _PLACE_BITS) - 1, F.xxhash64("doc_id")
     places = ids.select(F.explode(F.array(key, F.shiftright(key, _PLACE_BITS))).alias("key")) \
@@ -39,10 +39,10 @@ def _possibly_among(ids: DataFrame) -> Column:
 
 def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` whose doc_id is in ``ids`` (doc_id), a stored table."""
-    return rows.where(_possibly_among(ids)).join(ids, "doc_id", "left_semi")
+    return rows.where(possibly_among(ids)).join(ids, "doc_id", "left_semi")
 
 
 def rows_not_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` whose doc_id is null or not in ``ids`` (doc_id), a stored table."""
-    possibly = _possibly_among(ids)
+    possibly = possibly_among(ids)
     return rows.where(~possibly).unionByName(rows.where(possibly).join(ids, "doc_id", "left_anti"))

@@ -98,7 +98,7 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 500) -> d
                 seen[lang].update(_WORDS.findall(text.lower()))
         for lang, words in seen.items():
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(words), pa.string()),
-                                              "word": list(words), "n": pa.array(words.values(), pa.int64())})
+                                              "word": pa.array(words, pa.string()), "n": pa.array(words.values(), pa.int64())})
 
     # The chosen ids are bounded by the sample, so they fit a broadcast.
     words = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text") \

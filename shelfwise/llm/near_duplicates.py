@@ -30,6 +30,7 @@ from shelfwise.llm.id_filter import rows_among
 from shelfwise.llm.storage import stored
 from shelfwise.llm.text_hashes import SubstringHashes, scrambled
 from shelfwise.operators.graph import connected_components
+from shelfwise.operators.joins import join_totals
 
 WORDS_PER_SHINGLE = 5
 ROWS, BANDS = 5, 50
@@ -144,7 +145,7 @@ def _alike_across(members: DataFrame, fine: DataFrame, similarity: float, block:
     limit = most_ones(similarity, FINE_SAMPLES, 2 * FINE_SAMPLES)
     hosts = members.groupBy("band", "component").agg(F.count("*").alias("_n")) \
         .groupBy("band").agg(F.max(F.struct("_n", "component"))["component"].alias("host"))
-    hosted = stored(members.join(hosts, "band").select("host", "component", "doc_id").distinct(), "hosted-members")
+    hosted = stored(join_totals(members, hosts, "band").select("host", "component", "doc_id").distinct(), "hosted-members")
     own = F.col("component") == F.col("host")
     sizes = hosted.groupBy("host").agg(F.ceil(F.count_if(own) / block).alias("_own_blocks"),
                                        F.ceil(F.count_if(~own) / block).alias("_other_blocks"))

@@ -8,6 +8,7 @@ in rank order, so the assignment is a join with a table as small as the plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +55,7 @@ def _unit(histogram: dict[int, int]) -> int:
 def _places(histogram: dict[int, int], capacity: int) -> tuple[int, list[tuple[int, int, int, int, int]]]:
     """The unit, and runs of places: (class, first rank, last rank, first
     sequence, pieces of the class in each of these sequences)."""
-    unit = _unit(histogram)
+    unit = math.gcd(_unit(histogram), capacity)
     demand: dict[int, int] = {}
     for length, n in histogram.items():
         demand[-(-length // unit)] = demand.get(-(-length // unit), 0) + n

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.collection_order import repeated_windows
+from shelfwise.llm.id_filter import possibly_among
 from shelfwise.llm.storage import stored
 from shelfwise.llm.text_hashes import SubstringHashes
 
@@ -34,6 +35,7 @@ GRAM = 64
 _GRAMS = LENGTH - GRAM + 1  # k-grams in a window
 _PLACE_BITS = np.uint64(28)
 _KEY = ["doc_id", "text_key"]
+_SLICE = 1 << 21
 _SEGMENT = "anchor long, kind long, at long, first long, last long"
 
 
@@ -60,13 +62,23 @@ def segments(text: np.ndarray) -> dict[str, np.ndarray]:
             "kind": hashes.between(first, last + LENGTH).view(np.int64), "at": at, "first": first, "last": last}
 
 
+def _sliced_segments(text: np.ndarray) -> dict[str, np.ndarray]:
+    """The segments of a text of any length.  Those at the end of a slice of window
+    starts are cut in two, which changes no window."""
+    found = []
+    for at in range(0, max(1, len(text) - LENGTH + 1), _SLICE):
+        part = segments(text[at:at + _SLICE + LENGTH - 1])
+        found.append({name: values + at if name in ("at", "first", "last") else values for name, values in part.items()})
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+
 def _all_segments(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part, found = batch.slice(start, 200), []
                 for text in part["text"].cast(pa.binary()):
-                    found.append(segments(np.frombuffer(text.as_py() or b"", np.uint8)))
+                    found.append(_sliced_segments(np.frombuffer(text.as_py() or b"", np.uint8)))
                 rows = np.repeat(np.arange(len(found)), [len(s["at"]) for s in found])
                 columns = {name: np.concatenate([s[name] for s in found]) for name in found[0]}
                 yield pa.RecordBatch.from_pydict({**{name: part[name].take(pa.array(rows)) for name in _KEY}, **columns})
@@ -99,8 +111,10 @@ def _runs(flags: np.ndarray) -> list[list[int]]:
 
 
 def _repeats_by_order(kinds: DataFrame, per_task: int = 20_000) -> DataFrame:
-    """(anchor, kind, runs): window starts in each segment that repeat, found by
-    the column-wise suffix order of the segments of many anchors at a time."""
+    """(anchor, kind, low, high): the first and last window start in each segment
+    that repeats, found by the column-wise suffix order of the segments of many
+    anchors at a time.  All starts of a segment lie within one window's length, so
+    the bytes between are covered too."""
     tasks = max(1, -(-kinds.count() // per_task))
     width = _GRAMS - 1 + LENGTH
 
@@ -111,16 +125,19 @@ def _repeats_by_order(kinds: DataFrame, per_task: int = 20_000) -> DataFrame:
             columns[begin:begin + len(text), i] = np.frombuffer(text, np.uint8)
             inside[begin:begin + len(text), i] = True
         found = repeated_windows(columns, inside, LENGTH)
-        runs = [_runs(found[_GRAMS - 1 - left:_GRAMS, i]) for i, left in enumerate(frame["left"])]
-        return pd.DataFrame({"anchor": frame["anchor"], "kind": frame["kind"], "runs": runs})
+        # Columns before a segment's first start hold nothing, so nothing repeats there.
+        repeats = found[:_GRAMS]
+        low = repeats.argmax(axis=0) + frame["left"].to_numpy() - _GRAMS + 1
+        high = frame["left"].to_numpy() - repeats[::-1].argmax(axis=0)
+        return pd.DataFrame({"anchor": frame["anchor"], "kind": frame["kind"], "low": low, "high": high})[repeats.any(axis=0)]
 
     return kinds.withColumn("_task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("_task") \
-        .applyInPandas(order, "anchor long, kind long, runs array<array<long>>")
+        .applyInPandas(order, "anchor long, kind long, low long, high long")
 
 
 def _repeats_by_count(kinds: DataFrame) -> DataFrame:
-    """The same for anchors with very many kinds: windows are counted by their
-    fingerprints, which Spark sums before it shuffles."""
+    """The same for anchors with very many kinds: the windows of an anchor are
+    counted by their fingerprints, which Spark sums before it shuffles."""
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -133,9 +150,9 @@ def _repeats_by_count(kinds: DataFrame) -> DataFrame:
                     "start": np.concatenate([np.arange(len(p)) for p in prints]), "print": np.concatenate(prints)})
 
     windows = stored(kinds.mapInArrow(fingerprint, "anchor long, kind long, start long, print long"), "window-prints")
-    often = stored(windows.groupBy("print").agg(F.count("*").alias("_n")).where("_n > 1").select("print"), "repeated-prints")
-    return windows.join(often, "print").groupBy("anchor", "kind").agg(
-        F.collect_list(F.array("start", "start")).alias("runs"))
+    often = stored(windows.groupBy("anchor", "print").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), "repeated-prints")
+    return windows.join(often, ["anchor", "print"]).groupBy("anchor", "kind").agg(
+        F.min("start").alias("low"), F.max("start").alias("high"))
 
 
 def remove_repeats(docs: DataFrame, busy_anchor: int = 2000) -> DataFrame:
@@ -159,16 +176,20 @@ def remove_repeats(docs: DataFrame, busy_anchor: int = 2000) -> DataFrame:
     busy = kinds.groupBy("anchor").agg((F.count("*") > busy_anchor).alias("busy"))
     chosen = kinds.join(stored(busy, "busy-anchors"), "anchor").select("anchor", "kind", "busy", "one.*")
     contents = stored(_segment_texts(chosen, texts), "segment-texts")
-    runs = _repeats_by_order(contents.where("not busy")).unionByName(_repeats_by_count(contents.where("busy")))
-    partial = kinds.where("n = 1").select("anchor", "kind").join(stored(runs, "repeated-runs"), ["anchor", "kind"])
-    cut = differing.join(partial, ["anchor", "kind"]).select(*_KEY, F.explode("runs").alias("_run"), "first") \
-        .select(*_KEY, (F.col("first") + F.col("_run")[0]).alias("first"), (F.col("first") + F.col("_run")[1]).alias("last"))
+    repeats = stored(_repeats_by_order(contents.where("not busy")).unionByName(_repeats_by_count(contents.where("busy"))),
+                     "repeated-windows")
+    # Stored, so that Spark can deal a very common passage over several tasks.
+    partial = stored(kinds.where("n = 1").select("anchor", "kind").join(repeats, ["anchor", "kind"]), "partial-repeats")
+    cut = differing.join(partial, ["anchor", "kind"]).select(
+        *_KEY, (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
     whole = shared.where("not differ").select(*_KEY, "first", "last").unionByName(
         differing.join(kinds.where("n > 1").select("anchor", "kind"), ["anchor", "kind"]).select(*_KEY, "first", "last"))
-    spans = whole.unionByName(cut).groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    spans = stored(whole.unionByName(cut).groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans")), "spans")
 
     rows = docs.drop("text_bytes", "n_bytes", "n_removed", "n_spans").withColumn("text_key", F.xxhash64("text"))
-    rows = rows.join(spans, _KEY, "left")
+    possibly = F.coalesce(possibly_among(spans.select("doc_id")), F.lit(False))  # other texts stay where they are
+    rows = rows.where(possibly).join(spans, _KEY, "left").unionByName(
+        rows.where(~possibly).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
     kept = [c for c in rows.columns if c not in ("text_key", "_spans")]
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

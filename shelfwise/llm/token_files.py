@@ -139,7 +139,8 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                     "doc_id": part["doc_id"], "start": pa.array(part["start"].to_numpy() + row["start"]),
                     "n_tokens": part["n_tokens"], "ids_crc32": pa.array(checksums, pa.int64())})
 
-    files = manifest.repartition(F.col("tokens_path"))
+    # With a number given, adaptive execution leaves each file pair a task of its own.
+    files = manifest.repartition(max(1, manifest.count()))
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

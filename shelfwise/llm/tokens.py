@@ -34,7 +34,8 @@ class _Pieces(dict):
     def __missing__(self, chunk: str) -> bytes:
         if _UNUSUAL_SPACE.search(chunk):
             raise _UnusualText
-        if len(chunk) > 2 and chunk[-1] in _END_MARKS and chunk[-2].isalpha():
+        # Other letters may lower-case to several characters, which a mark can join.
+        if len(chunk) > 2 and chunk[-1] in _END_MARKS and chunk[-2].isascii() and chunk[-2].isalpha():
             ids = self[chunk[:-1]] + self.encode(chunk[-1])
         else:
             ids = self.encode(self.prefix + chunk)
@@ -47,15 +48,19 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes texts to bytes of little-endian unsigned 32-bit ids.
 
-    Special-token strings inside a text are ordinary text.  ``cache_limit``
-    bounds the remembered chunks of one worker.
+    Ids are those of the tokenizer's own ``encode(text, add_special_tokens=False)``,
+    which takes strings such as '<|endoftext|>' inside a text for special tokens;
+    with ``specials_as_text`` they are ordinary text.  ``cache_limit`` bounds the
+    remembered chunks of one worker.
     """
 
-    def __init__(self, tokenizer_path: str, cache_limit: int = 1_000_000):
+    def __init__(self, tokenizer_path: str, cache_limit: int = 1_000_000, specials_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        # Tokens that are found before a text is split into pieces.
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         spaced = self._whole("a b") != self._whole("a") + self._whole("b")
         self._first = _Pieces(self._whole, "", cache_limit)
         self._later = _Pieces(self._whole, " ", cache_limit) if spaced else self._first
@@ -68,6 +73,8 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            return self._whole(text)
         try:
             if text[0].isspace() or text[-1].isspace() or any(x in text for x in _JOINED_SPACE):
                 return b"".join(map(self._first.__getitem__, _CHUNKS.findall(text)))

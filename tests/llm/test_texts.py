@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.collection_order import repeated_windows
 from shelfwise.llm.cutting_stock import cutting_stock
@@ -142,6 +143,29 @@ def test_mix_stays_near_targets(spark):
     assert mix_sources(docs.limit(0), [5, 2, 1]).count() == 0
 
 
+def test_rates_equal_a_direct_solution(spark):
+    # Made-up sizes; source b has to grow and the others to shrink.
+    sizes = {"a": [1, 5, 40, 300] * 20, "b": [2, 2, 9, 30] * 9, "c": [7] * 30}
+    rows = [(f"{s}{i}", " ".join("w" * n), s) for s, found in sizes.items() for i, n in enumerate(found)]
+    docs = spark.createDataFrame([(i, text, s) for i, (_, text, s) in enumerate(rows)], "doc_id long, text string, source string") \
+        .withColumn("size", F.lit("x")).withColumn("target", F.lit(None).cast("string"))
+    found = {}
+    for r in mix_sources(docs, [1, 6, 1]).collect():
+        found.setdefault(r.source, (r.target, {}))[1][r.size] = r.rate
+    for source, (target, rates) in found.items():
+        low, high = -64.0, float(np.log(3))
+        for _ in range(200):  # bisection on the same equation
+            tilt = (low + high) / 2
+            words = sum(n * min(3.0, float(np.exp(tilt * n))) for n in sizes[source])
+            low, high = (tilt, high) if words < target else (low, tilt)
+        assert rates == pytest.approx({n: min(3.0, float(np.exp(low * n))) for n in set(sizes[source])}, rel=1e-3)
+
+
+def test_mix_of_odd_rows(spark, docs):
+    rows = {(r.doc_id, r.source, r.size, r.copies) for r in mix_sources(docs.union(docs), [1]).collect()}
+    assert len(rows) == docs.count() and {copies for i, _, size, copies in rows if not size} == {1}
+
+
 def test_notices_are_found_with_their_spans(spark):
     mit, gpl = NOTICES["MIT"][1], NOTICES["GPL-3.0"][0]
     text = f"Made-up start. {gpl} More words. {mit.replace('free of charge', 'at no charge')} End."
@@ -214,3 +238,54 @@ def test_piece_counts_of_words_that_begin_with_the_bare_mark():
     assert counter["2024"] == 5
     for word in ["7", "2024", "3rd", "élan", "Été", "über", "Ωmega", "λόγος", "жизнь", "house", "unspellable", "日本", "\U0001F9FF"]:
         assert counter[word] == greedy(word), word
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_plain_call(name):
+    from tokenizers import Tokenizer
+
+    from shelfwise.llm.tokens import TextEncoder
+
+    encoder, plain, draws = TextEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name)), np.random.default_rng(8)
+    parts = ["hello", " ", "  ", "\n", "\t", "World.", "aİ.", "İ,", "<|endoftext|>", "<|im_end|>", "<s>", "é", "é!", "\xa0", "　",
+             "don't", "12,5", "ß?", "日本", "...", "a.", ";", "\r\n", "ŉ.", "\U0001F600"]
+    for n in draws.integers(1, 12, 1500):
+        text = "".join(draws.choice(parts, n))
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_passage_in_thousands_of_near_copies(spark):
+    # Made-up texts: one passage with a word changed at another place in each copy, so
+    # that its segments are of very many kinds.
+    words = [f"w{i:03d}" for i in range(120)]
+    texts = {i: f"{i} " + " ".join(words[:i % 110] + [f"x{i}"] + words[i % 110 + 1:]) for i in range(2500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    by_order, by_count = ({r.doc_id: (r.n_removed, r.n_spans, bytes(r.text_bytes)) for r in remove_repeats(docs, busy).collect()}
+                          for busy in (10**6, 100))
+    assert by_order == by_count
+    seen = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
+    for doc_id in range(0, 2500, 97):
+        text, gone = texts[doc_id], set()
+        for i in range(len(text) - 199):
+            if seen[text[i:i + 200]] > 1:
+                gone.update(range(i, i + 200))
+        assert by_order[doc_id][0] == len(gone)
+        assert by_order[doc_id][2].decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
+def test_repeats_across_slices_of_a_long_text(spark):
+    from shelfwise.llm.repeated_passages import _SLICE
+
+    draws = np.random.default_rng(9).integers(97, 123, 2 * _SLICE + 5000).astype(np.uint8).tobytes().decode()
+    passage = draws[_SLICE - 150:_SLICE + 150]  # lies across the end of a slice
+    rows = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(
+        [(1, draws), (2, "- " + passage + " -")], "doc_id long, text string")).collect()}
+    assert (rows[1].n_removed, rows[1].n_spans, rows[2].n_removed) == (300, 1, 300)
+    assert bytes(rows[1].text_bytes).decode() == draws[:_SLICE - 150] + draws[_SLICE + 150:]
+
+
+def test_packing_for_any_capacity(spark):
+    pieces = spark.createDataFrame([(i, 0, 500 - i % 2 * 3) for i in range(40)], "doc_id long, start long, length long")
+    rows = pack(pieces, capacity=500).collect()
+    assert len({r.sequence_id for r in rows}) == 40 and pack(pieces.limit(0)).count() == 0
