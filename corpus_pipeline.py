@@ -23,10 +23,12 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognised with a score of at least one half."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Documents whose language is recognised with a score of at least one half.
+    Null texts and texts without letters go; repeated rows all stay or all go."""
+    own = {name: f"_own_{name}" for name in ("lang_pred", "score") if name in docs.columns}
+    found = identify_languages(docs.withColumnsRenamed(own), learn_languages(docs))
     sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).select(*docs.columns)
+    return found.where(sure).drop(*own).withColumnsRenamed({held: name for name, held in own.items()}).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,13 +56,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def copy_to_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Every document as often as the mix of sources takes it.  Documents without
+    words stay once; rows with the same id and source are taken equally often."""
+    copies = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0") \
+        .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").distinct()
+    taken = docs.join(copies, (F.col("doc_id") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all training sequences, with their ids."""
+    """The pieces of all training sequences, with their ids.  A null or empty text
+    is its end id alone, and repeated rows are packed as often as they occur."""
     return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2))
 
 
