@@ -30,7 +30,7 @@ def _grams(word: str, n: int) -> list[str]:
 class _WordScores(dict):
     """word -> row of its log frequencies in ``rows``; every word is scored once."""
 
-    def __init__(self, model: dict, limit: int = 500_000):
+    def __init__(self, model: dict, limit: int = 200_000):
         super().__init__()
         self.model, self.limit = model, limit
         self.rows = np.empty((limit, len(model["languages"])), np.float32)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.cutting_stock import cutting_stock
 from shelfwise.llm.storage import stored
-from shelfwise.llm.tokens import text_encoder
+from shelfwise.llm.tokens import encoder_for_tasks
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -27,10 +27,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     doc_id, start (ids of the document before the piece), length, doc_tokens
     and ids (little-endian unsigned 32-bit integers).  A null or empty text is
     its end id alone."""
-    width = 4 * capacity
+    width, task_encoder = 4 * capacity, encoder_for_tasks(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer_path), np.uint32(end_id).tobytes()
+        encoder, end = task_encoder(), np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

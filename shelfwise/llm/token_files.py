@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import text_encoder
+from shelfwise.llm.tokens import encoder_for_tasks
 from shelfwise.session import scratch_path
 
 SEQUENCES_PER_BATCH = 128
@@ -68,9 +68,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     documents_path, first_doc, n_tokens and start, the tokens in all earlier
     files.  A null or empty text is its end id alone.  No documents: no files.
     Rows that share a doc_id each count, in any order among themselves."""
+    task_encoder = encoder_for_tasks(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path)
+        encoder = task_encoder()
         id_type = pa.uint16() if encoder.vocabulary_size <= 1 << 16 else pa.uint32()
         end = np.array([end_id], np.uint32)
         sequences, doc_ids, lengths = None, [], []

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
 
 #: White space that tokenizers and Python may class differently or that joins runs.
 _UNUSUAL_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000]")
@@ -87,7 +89,15 @@ class TextEncoder:
             return self._whole(text)
 
 
-@lru_cache(maxsize=2)
-def text_encoder(tokenizer_path: str) -> TextEncoder:
-    """One encoder per tokenizer file and Python worker."""
-    return TextEncoder(tokenizer_path)
+def encoder_for_tasks(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:
+    """What tasks call to get an encoder.  It is kept with a broadcast value: the
+    next task of a Python worker finds the chunks that it has encoded, and Spark
+    frees them once the worker does other work."""
+    held = spark.sparkContext.broadcast({})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in held.value:
+            held.value["encoder"] = TextEncoder(tokenizer_path)
+        return held.value["encoder"]
+
+    return encoder
