@@ -31,7 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = task_encoder(), np.uint32(end_id).tobytes()
-        for batch in batches:
+        # Some hundred texts at a time, so that few ids are in memory at once.
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, max(1, batch.num_rows), 500)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end
