@@ -56,7 +56,7 @@ class TextEncoder:
     remembered chunks of one worker.
     """
 
-    def __init__(self, tokenizer_path: str, cache_limit: int = 1_000_000, specials_as_text: bool = False):
+    def __init__(self, tokenizer_path: str, cache_limit: int = 300_000, specials_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
