@@ -27,7 +27,18 @@ def parse_number(c) -> Column:
     plain = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     # Surplus digits are cut, not rounded, so that later rounding sees the true value.
     cut = F.regexp_replace(text, r"^([^.eE]*\.[0-9]{18})[0-9]+", "$1")
-    return F.when(plain, cut.try_cast(_EXACT))
+    return F.when(plain & text.rlike("[eE]"), _without_exponent(text).try_cast(_EXACT)) \
+        .when(plain, cut.try_cast(_EXACT))
+
+
+def _without_exponent(text: Column) -> Column:
+    """'-49.5e-1' as '-0.495E1': all digits behind the point, so that surplus ones
+    can be cut where the exponent puts them."""
+    parts = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z"
+    sign, whole, fraction, exponent = (F.regexp_extract(text, parts, i) for i in range(1, 5))
+    point = F.length(whole) + exponent.try_cast("int")
+    return F.when(point + 18 <= 0, F.lit("0")).otherwise(
+        F.concat(sign, F.lit("0."), F.left(F.concat(whole, fraction), point + 18), F.lit("E"), point.cast("string")))
 
 
 def to_count(c) -> Column:

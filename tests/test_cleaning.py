@@ -157,3 +157,11 @@ def test_drop_exact_duplicates(spark):
     from tests_support import books_with
     b = books_with(spark, book_title="x")
     assert vol.drop_exact_duplicates(b.unionByName(b)).count() == 1
+
+
+def test_numbers_with_exponents_are_rounded_once(spark):
+    # Made-up numbers just below and at the middle between two counts.
+    cases = {"4.99999999999999999999e-1": 0, "49999999999999999999999e-23": 0, "5e-1": 1, "-0.05E1": -1, "1e9": 1_000_000_000,
+             "1.5e+3": 1500, ".25e1": 3, "12.e0": 12, "1e-5000": 0, "1e99999999999": None, "1e30": None, "0e5": 0}
+    rows = spark.createDataFrame([(t,) for t in cases], "text string").select("text", ty.to_count("text").alias("n")).collect()
+    assert {r.text: r.n for r in rows} == cases
