@@ -14,6 +14,7 @@ from shelfwise.operators import graph
 from shelfwise.operators import intended as iv
 from shelfwise.operators import questions as q
 from shelfwise.operators import reports as rp
+from shelfwise.operators import similar
 from shelfwise.plans.store import TableStore
 from shelfwise.sources.tables import catalog_books
 
@@ -227,6 +228,11 @@ def coauthor_groups(spark, tables_dir):
     return graph.coauthor_groups(_books(spark, tables_dir))
 
 
+def similar_books(spark, tables_dir, k: int = 10):
+    """For every stored book the ``k`` others whose texts are most like its own."""
+    return similar.similar_books(_books(spark, tables_dir), k)
+
+
 def infer_missing_categories(spark, tables_dir, store: TableStore | None = None):
     """Predict missing categories; the held-out accuracy of the same
     training recipe is written to the ``category_model_metrics`` table."""
