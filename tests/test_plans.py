@@ -1,8 +1,11 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from tests_support import sf
+from shelfwise.plans import keywords
 from shelfwise.plans import questions as qs
 from shelfwise.plans.ingest import books_from_records
 from shelfwise.sources import tables
@@ -46,7 +49,11 @@ def test_no_nested_loop_or_cartesian_joins(spark, name):
 @pytest.mark.parametrize("name", ["top_publishers", "publishers_of_top_rated_books", "best_rated_publishers",
                                   "approx_heavy_publishers", "rating_outliers", "above_average_ratings_count"])
 def test_global_statistics_are_computed_once(spark, name):
-    import re
     df = getattr(qs, name)(spark, sf("0.01"))
     df.collect()
     assert len(set(re.findall(r"Subquery subquery#(\d+)", plan_of(df)))) <= 1
+
+
+def test_the_index_of_title_fragments_is_not_broadcast(spark):
+    plan = plan_of(keywords.keyword_title_matches(spark, sf("0.01")))
+    assert not re.search(r"BroadcastHashJoin \[fragment#\d+\], \[fragment#\d+\], (Inner|LeftOuter)", plan)
