@@ -1,5 +1,8 @@
 """Searches through inverted indexes against direct comparisons."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +50,37 @@ def test_ranking_breaks_ties_by_id_and_counts_words_once(spark):
     assert found == {"jazz": [(1, "c"), (2, "a")], "jazz  jazz": [(1, "c"), (2, "a")]}
 
 
+def test_ranking_equals_scoring_every_book(spark):
+    # Made-up books of frequent and rare words.
+    draw, names = random.Random(5), "jazz blues rock folk soul funk ska punk".split()
+    texts = {f"b{i:03}": draw.choices(names, [50, 30, 10, 5, 2, 1, 1, 1], k=draw.randint(1, 12)) for i in range(300)}
+    fields = {"book_subtitle": "NA", "book_authors": "NA", "categories": "NA", "book_description": "NA"}
+    books = make_books(spark, [{"book_id": i, "book_title": " ".join(t), **fields} for i, t in texts.items()])
+    asked = [" ".join(draw.sample([*names, "unheld"], n)) for n in (1, 2, 2, 3, 3, 4, 5, 8) for _ in range(3)]
+    found = {}
+    for r in search.rank_books_for_keywords(spark.createDataFrame([(a,) for a in asked], "keyword string"), books, k=5) \
+            .orderBy("keyword", "rank").collect():
+        found.setdefault(r.keyword, []).append((-r.score, r.book_id))
+    held = {w: sum(w in t for t in texts.values()) for w in names}
+    mean = sum(map(len, texts.values())) / len(texts)
+    for keyword in set(asked) - {"unheld"}:
+        scores = {i: sum(math.log(1 + (300 - held[w] + 0.5) / (held[w] + 0.5)) * 2.2 * t.count(w) / (t.count(w) + 0.3 + 0.9 * len(t) / mean)
+                         for w in keyword.split() if w in t) for i, t in texts.items()}
+        assert found[keyword] == sorted((-round(x, 6), i) for i, x in scores.items() if x)[:5], keyword
+
+
+def test_books_that_cannot_be_best_are_not_scored(spark):
+    parts = spark.createDataFrame([("rare", f"r{i}", 5 + i / 100) for i in range(20)] + [("common", f"c{i}", 1 + i / 1000) for i in range(900)],
+                                  "word string, book_id string, part double")
+    limits = {r.word: (-r.most, r.word, r.enough) for r in search._limits(parts, 3).collect()}
+    questions = spark.createDataFrame([([limits["common"]],), ([limits["rare"], limits["common"]],)],
+                                      "_held array<struct<least:double,word:string,enough:double>>")
+    found = {}
+    for r in search._candidates(questions, parts).collect():
+        found.setdefault(tuple(r._words), set()).add(r.book_id)
+    assert found == {("common",): {"c897", "c898", "c899"}, ("rare", "common"): {f"r{i}" for i in range(20)}}
+
+
 def test_answers_equal_those_on_one_keyword_alone(spark):
     books = tables.catalog_books(spark, sf("0.1")).persist()
     answers = keyword_questions.keyword_question_answers(books).persist()
