@@ -18,6 +18,7 @@ from shelfwise.llm.packing import pack, token_pieces
 from shelfwise.llm.queries import SOURCE_WEIGHTS, documents, tokenizer_file
 from shelfwise.llm.repeated_passages import remove_repeats
 from shelfwise.llm.storage import stored
+from shelfwise.session import limit_batches
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -25,6 +26,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised with a score of at least one half.
     Null texts and texts without letters go; repeated rows all stay or all go."""
+    limit_batches(spark)
     own = {name: f"_own_{name}" for name in ("lang_pred", "score") if name in docs.columns}
     found = identify_languages(docs.withColumnsRenamed(own), learn_languages(docs))
     sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
@@ -35,6 +37,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     """One document of each group of near duplicates, and each of its texts once:
     the next stage would take rows that were delivered twice for repeats of each
     other and cut both."""
+    limit_batches(spark)
     found = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
     special = stored(found.where("not kept or n_rows > 1"), "other-copies-and-repeated-ids")
     left = rows_not_among(docs, special.where("not kept").select("doc_id"))
@@ -47,6 +50,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere.  Parts of a character
     at a cut go too, and so do documents of which nothing is left."""
+    limit_batches(spark)
     cut = remove_repeats(docs)
     left = F.replace(F.make_valid_utf8(F.col("text_bytes").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(left)
@@ -67,6 +71,7 @@ def copy_to_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all training sequences, with their ids.  A null or empty text
     is its end id alone, and repeated rows are packed as often as they occur."""
+    limit_batches(spark)
     return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2))
 
 

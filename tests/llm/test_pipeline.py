@@ -2,6 +2,11 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from corpus_pipeline import copy_to_target_mix, cut_repeated_passages, keep_one_of_near_duplicates, keep_known_languages
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.queries import SOURCE_WEIGHTS
@@ -34,3 +39,14 @@ def test_documents_without_a_language_go(spark):
     kept = keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted((r.doc_id, r.score) for r in kept.collect()) == [(i, 7) for i in range(10)]
     assert keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("stage", ["keep_known_languages", "keep_one_of_near_duplicates", "cut_repeated_passages", "pack_into_sequences"])
+def test_long_texts_reach_python_in_small_batches(spark, stage):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, n_chars long")
+    getattr(corpus_pipeline, stage)(spark, none, "")
+    # Made-up texts of 10 KB, 20 MB in all.
+    texts = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r["size"] for r in sizes.collect()) < 5 << 20
