@@ -3,7 +3,8 @@
 Byte-pair merges never cross a piece that the tokenizer splits off first, and
 the supported tokenizers always split where a run of white space begins.  A
 text can therefore be encoded chunk by chunk, and chunks repeat: each distinct
-one is encoded once per Python worker and looked up afterwards.  Texts with
+one is encoded once per Python worker and looked up afterwards.  Words of the
+letters A-Z and a-z are a piece each and go straight to the merges.  Texts with
 unusual white space are encoded whole.
 """
 
@@ -29,16 +30,19 @@ class _UnusualText(Exception):
 class _Pieces(dict):
     """chunk -> its ids as little-endian 32-bit integers; fills itself."""
 
-    def __init__(self, encode, prefix: str, limit: int):
+    def __init__(self, encode, merge, prefix: str, limit: int):
         super().__init__()
-        self.encode, self.prefix, self.limit = encode, prefix, limit
+        self.encode, self.merge, self.prefix, self.limit = encode, merge, prefix, limit
+        self.marks = {mark: encode(mark) for mark in _END_MARKS}
 
     def __missing__(self, chunk: str) -> bytes:
-        if _UNUSUAL_SPACE.search(chunk):
+        if chunk.isascii() and chunk.isalpha():
+            ids = self.merge(self.prefix, chunk)
+        elif _UNUSUAL_SPACE.search(chunk):
             raise _UnusualText
         # Other letters may lower-case to several characters, which a mark can join.
-        if len(chunk) > 2 and chunk[-1] in _END_MARKS and chunk[-2].isascii() and chunk[-2].isalpha():
-            ids = self[chunk[:-1]] + self.encode(chunk[-1])
+        elif len(chunk) > 2 and chunk[-1] in _END_MARKS and chunk[-2].isascii() and chunk[-2].isalpha():
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         else:
             ids = self.encode(self.prefix + chunk)
         if len(self) >= self.limit:
@@ -63,15 +67,24 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         # Tokens that are found before a text is split into pieces.
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._model = self._tokenizer.model
+        self._lowers = self._whole("A") == self._whole("a")
+        # How the merges see a space before a word.
+        self._marks = {"": "", " ": self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]}
         spaced = self._whole("a b") != self._whole("a") + self._whole("b")
-        self._first = _Pieces(self._whole, "", cache_limit)
-        self._later = _Pieces(self._whole, " ", cache_limit) if spaced else self._first
+        self._first = _Pieces(self._whole, self._merged, "", cache_limit)
+        self._later = _Pieces(self._whole, self._merged, " ", cache_limit) if spaced else self._first
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._newline = self._whole("\n")
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _merged(self, prefix: str, word: str) -> bytes:
+        """The ids of a word of the letters A-Z and a-z."""
+        piece = self._marks[prefix] + (word.lower() if self._lowers else word)
+        return array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""

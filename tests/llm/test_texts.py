@@ -255,6 +255,39 @@ def test_ids_are_those_of_the_plain_call(name):
         assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_skip_the_whole_tokenizer(name, monkeypatch):
+    import tokenizers
+
+    from shelfwise.llm.tokens import TextEncoder
+
+    plain, calls = tokenizers.Tokenizer.from_file(tokenizer_file(name)), []
+
+    class Counting:
+        def encode(self, text, **options):
+            calls.append(text)
+            return plain.encode(text, **options)
+
+        def __getattr__(self, attribute):
+            return getattr(plain, attribute)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_file": lambda path: Counting()}))
+    draws = np.random.default_rng(5)
+    # Made-up words, also of letters that are composed, lower-cased to two or joined to marks.
+    letters = [*"abcdefghijkABC.,'-1", *"éßİŉΣς日\u1100\u1161\u11a8\u0301\u0323\u0345\u212b\ufb01\u0958", "\U0001F600"]
+    words = ["".join(draws.choice(letters, n)) for n in draws.integers(1, 9, 5000)]
+    for limit in (300_000, 700):
+        encoder = TextEncoder(tokenizer_file(name), cache_limit=limit)
+        for at in range(0, 5000, 1000):
+            text = " ".join(words[at:at + 500]) + "\n" + " ".join(words[at + 500:at + 1000])
+            ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+            assert ids == plain.encode(text, add_special_tokens=False).ids
+    plain_words = " ".join("".join(draws.choice([*"abcdefghijkABC"], 9)) for _ in range(1000))
+    calls.clear()
+    ids = np.frombuffer(encoder.encode("the " + plain_words), "<u4").tolist()
+    assert not calls and ids == plain.encode("the " + plain_words, add_special_tokens=False).ids
+
+
 def test_a_passage_in_thousands_of_near_copies(spark):
     # Made-up texts: one passage with a word changed at another place in each copy, so
     # that its segments are of very many kinds.
