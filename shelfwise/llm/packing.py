@@ -4,6 +4,7 @@ Documents are cut into pieces of at most one sequence.  A histogram of the
 piece lengths is the demand of a cutting-stock problem, and its patterns say
 which lengths share a sequence.  Pieces take the places of their length class
 in rank order, so the assignment is a join with a table as small as the plan.
+Token ids stay out of the ranking and are shuffled once, to join their places.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfwise.llm.cutting_stock import cutting_stock
 from shelfwise.llm.storage import stored
@@ -75,17 +77,22 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     most ``capacity`` tokens.  Equal lengths rank by doc_id and start.  No
     pieces: no rows."""
     spark = pieces.sparkSession
-    numbered = stored(pieces.drop("sequence_id", "offset").withColumn("_part", F.spark_partition_id()), "pieces")
+    kept = pieces.drop("sequence_id", "offset")
+    numbered = stored(kept.withColumn("_part", F.spark_partition_id())
+                      .withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    # Token ids, texts and the like are far larger than what places a piece.
+    large = [field.name for field in kept.schema
+             if field.name not in ("doc_id", "start", "length") and not isinstance(field.dataType, NumericType)]
     # At most ``capacity`` rows, whatever the number of pieces.
     histogram = {r["length"]: r["n"] for r in numbered.groupBy("length").agg(F.count("*").alias("n")).collect()}
     unit, runs = _places(histogram, capacity)
-    classed = numbered.withColumn("_class", F.ceil(F.col("length") / unit))
+    classed = numbered.drop(*large).withColumn("_class", F.ceil(F.col("length") / unit))
     # Rank within the part first, then add the class's pieces in earlier parts:
     # no task holds a whole class.
     sums = classed.groupBy("_class", "_part").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select("_class", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("_class", "_part").orderBy("doc_id", "start")
+    inside = Window.partitionBy("_class", "_part").orderBy("doc_id", "start", "_row")
     ranked = classed.join(before, ["_class", "_part"]) \
         .withColumn("_rank", F.col("_before") + F.row_number().over(inside) - 1)
     # The runs are bounded by the patterns of the plan, a few per length class.
@@ -96,5 +103,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             "sequence_id", F.col("_sequence") + F.floor((F.col("_rank") - F.col("_first")) / F.col("_each")))
     ahead = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "_rank") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0))) \
-        .select(*[c for c in numbered.columns if c != "_part"], "sequence_id", "offset")
+    packed = placed.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
+    if large:
+        packed = packed.join(numbered.select("_row", *large), "_row")
+    return packed.select(*kept.columns, "sequence_id", "offset")

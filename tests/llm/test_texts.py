@@ -322,3 +322,13 @@ def test_packing_for_any_capacity(spark):
     pieces = spark.createDataFrame([(i, 0, 500 - i % 2 * 3) for i in range(40)], "doc_id long, start long, length long")
     rows = pack(pieces, capacity=500).collect()
     assert len({r.sequence_id for r in rows}) == 40 and pack(pieces.limit(0)).count() == 0
+
+
+def test_packing_shuffles_token_ids_once(spark, capsys):
+    # Made-up pieces, each of them twice, and some without an id.
+    rows = [(i // 2 or None, 0, 100 + i // 2, bytes([i // 2]) * 400) for i in range(60)]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary"), capacity=500)
+    capsys.readouterr()
+    packed.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\bids#", capsys.readouterr().out)) <= 1
+    assert Counter((r.doc_id, r.start, r.length, bytes(r.ids)) for r in packed.collect()) == Counter(rows)
