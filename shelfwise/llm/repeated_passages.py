@@ -186,11 +186,16 @@ def remove_repeats(docs: DataFrame, busy_anchor: int = 2000) -> DataFrame:
         differing.join(kinds.where("n > 1").select("anchor", "kind"), ["anchor", "kind"]).select(*_KEY, "first", "last"))
     spans = stored(whole.unionByName(cut).groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans")), "spans")
 
-    rows = docs.drop("text_bytes", "n_bytes", "n_removed", "n_spans").withColumn("text_key", F.xxhash64("text"))
-    possibly = F.coalesce(possibly_among(spans.select("doc_id")), F.lit(False))  # other texts stay where they are
-    rows = rows.where(possibly).join(spans, _KEY, "left").unionByName(
-        rows.where(~possibly).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
+    rows = docs.drop("text_bytes", "n_bytes", "n_removed", "n_spans")
     kept = [c for c in rows.columns if c not in ("text_key", "_spans")]
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    possibly = F.coalesce(possibly_among(spans.select("doc_id")), F.lit(False))
+    # Other texts stay whole and where they are.  A second Python step would give
+    # their tasks two workers each, which an executor has to hold from then on.
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    whole_texts = rows.where(~possibly).select(
+        *kept, content.alias("text_bytes"), F.octet_length(content).cast("long").alias("n_bytes"),
+        *(F.lit(0).cast("long").alias(c) for c in ("n_removed", "n_spans")))
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,6 +217,5 @@ def remove_repeats(docs: DataFrame, busy_anchor: int = 2000) -> DataFrame:
                 [*(batch[c] for c in kept), pa.array(remaining, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs_of))],
                 [*kept, "text_bytes", "n_bytes", "n_removed", "n_spans"])
 
-    schema = rows.select(*kept, F.lit(b"").alias("text_bytes"),
-                         *(F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans"))).schema
-    return rows.select(*kept, "_spans").mapInArrow(take_out, schema)
+    return rows.where(possibly).join(spans, _KEY, "left").select(*kept, "_spans") \
+        .mapInArrow(take_out, whole_texts.schema).unionByName(whole_texts)

@@ -318,6 +318,13 @@ def test_repeats_across_slices_of_a_long_text(spark):
     assert bytes(rows[1].text_bytes).decode() == draws[:_SLICE - 150] + draws[_SLICE + 150:]
 
 
+def test_texts_without_repeats_take_one_python_step(docs, capsys):
+    capsys.readouterr()
+    remove_repeats(docs).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Union") < plan.index("MapInArrow")
+
+
 def test_packing_for_any_capacity(spark):
     pieces = spark.createDataFrame([(i, 0, 500 - i % 2 * 3) for i in range(40)], "doc_id long, start long, length long")
     rows = pack(pieces, capacity=500).collect()
