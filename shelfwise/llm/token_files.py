@@ -30,6 +30,8 @@ from shelfwise.llm.tokens import encoder_for_tasks
 from shelfwise.session import scratch_path
 
 SEQUENCES_PER_BATCH = 128
+#: Chunks of text that a Python worker remembers with their ids, 200 MB at most for usual words.
+REMEMBERED_CHUNKS = 1_000_000
 
 
 class _SequenceWriter:
@@ -68,7 +70,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     documents_path, first_doc, n_tokens and start, the tokens in all earlier
     files.  A null or empty text is its end id alone.  No documents: no files.
     Rows that share a doc_id each count, in any order among themselves."""
-    task_encoder = encoder_for_tasks(docs.sparkSession, tokenizer_path)
+    task_encoder = encoder_for_tasks(docs.sparkSession, tokenizer_path, REMEMBERED_CHUNKS)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder()

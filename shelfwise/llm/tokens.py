@@ -3,14 +3,15 @@
 Byte-pair merges never cross a piece that the tokenizer splits off first, and
 the supported tokenizers always split where a run of white space begins.  A
 text can therefore be encoded chunk by chunk, and chunks repeat: each distinct
-one is encoded once per Python worker and looked up afterwards.  Words of the
-letters A-Z and a-z are a piece each and go straight to the merges.  Texts with
-unusual white space are encoded whole.
+one is encoded once per Python worker and looked up afterwards.  Words of Latin-1
+letters are a piece each and go straight to the merges; punctuation after them is
+a piece of its own.  Texts with unusual white space are encoded whole.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from collections.abc import Callable
 
@@ -20,29 +21,42 @@ from pyspark.sql import SparkSession
 _UNUSUAL_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000]")
 _CHUNKS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 _JOINED_SPACE = ("  ", "\n\n", "\n ", " \n", "\t", "\r")
-_END_MARKS = frozenset(".,;:!?")
+#: ASCII punctuation without the apostrophe, which joins endings such as 's.
+_MARKS = string.punctuation.replace("'", "")
 
 
 class _UnusualText(Exception):
     pass
 
 
+def _is_latin(word: str) -> bool:
+    """Whether all characters are Latin-1.  Other letters may lower-case to
+    several characters, which a mark can join."""
+    try:
+        return word.isascii() or bool(word.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class _Pieces(dict):
-    """chunk -> its ids as little-endian 32-bit integers; fills itself."""
+    """chunk -> its ids as little-endian 32-bit integers; fills itself.
 
-    def __init__(self, encode, merge, prefix: str, limit: int):
+    ``inner`` has the ids of what follows a word without a space; by default it
+    is this dictionary."""
+
+    def __init__(self, encode, merge, prefix: str, limit: int, inner: _Pieces | None = None):
         super().__init__()
         self.encode, self.merge, self.prefix, self.limit = encode, merge, prefix, limit
-        self.marks = {mark: encode(mark) for mark in _END_MARKS}
+        self.inner = self if inner is None else inner
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():
+        word = chunk.rstrip(_MARKS)
+        if word != chunk and word[-1:].isalpha() and _is_latin(word[-1]):
+            ids = self[word] + self.inner[chunk[len(word):]]
+        elif chunk.isalpha() and _is_latin(chunk):
             ids = self.merge(self.prefix, chunk)
         elif _UNUSUAL_SPACE.search(chunk):
             raise _UnusualText
-        # Other letters may lower-case to several characters, which a mark can join.
-        elif len(chunk) > 2 and chunk[-1] in _END_MARKS and chunk[-2].isascii() and chunk[-2].isalpha():
-            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         else:
             ids = self.encode(self.prefix + chunk)
         if len(self) >= self.limit:
@@ -68,21 +82,27 @@ class TextEncoder:
         # Tokens that are found before a text is split into pieces.
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
-        self._lowers = self._whole("A") == self._whole("a")
-        # How the merges see a space before a word.
-        self._marks = {"": "", " ": self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]}
+        # How the merges see a letter, and a space before a word.
+        self._seen = {ord(letter): self._piece(letter) for letter in map(chr, range(256)) if letter.isalpha()}
+        self._spaces = {"": "", " ": self._piece(" a")[:-1]}
         spaced = self._whole("a b") != self._whole("a") + self._whole("b")
         self._first = _Pieces(self._whole, self._merged, "", cache_limit)
-        self._later = _Pieces(self._whole, self._merged, " ", cache_limit) if spaced else self._first
+        self._later = _Pieces(self._whole, self._merged, " ", cache_limit, self._first) if spaced else self._first
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._newline = self._whole("\n")
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _piece(self, text: str) -> str:
+        """The first piece of a text, as the merges see it."""
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
     def _merged(self, prefix: str, word: str) -> bytes:
-        """The ids of a word of the letters A-Z and a-z."""
-        piece = self._marks[prefix] + (word.lower() if self._lowers else word)
+        """The ids of a word of Latin-1 letters."""
+        piece = self._spaces[prefix] + word.translate(self._seen)
         return array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -102,7 +122,8 @@ class TextEncoder:
             return self._whole(text)
 
 
-def encoder_for_tasks(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:
+def encoder_for_tasks(spark: SparkSession, tokenizer_path: str,
+                      cache_limit: int = 300_000) -> Callable[[], TextEncoder]:
     """What tasks call to get an encoder.  It is kept with a broadcast value: the
     next task of a Python worker finds the chunks that it has encoded, and Spark
     frees them once the worker does other work."""
@@ -110,7 +131,7 @@ def encoder_for_tasks(spark: SparkSession, tokenizer_path: str) -> Callable[[],
 
     def encoder() -> TextEncoder:
         if "encoder" not in held.value:
-            held.value["encoder"] = TextEncoder(tokenizer_path)
+            held.value["encoder"] = TextEncoder(tokenizer_path, cache_limit)
         return held.value["encoder"]
 
     return encoder

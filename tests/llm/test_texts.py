@@ -339,3 +339,21 @@ def test_packing_shuffles_token_ids_once(spark, capsys):
     packed.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*\bids#", capsys.readouterr().out)) <= 1
     assert Counter((r.doc_id, r.start, r.length, bytes(r.ids)) for r in packed.collect()) == Counter(rows)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_accented_words_with_punctuation_are_put_together(name):
+    from tokenizers import Tokenizer
+
+    from shelfwise.llm.tokens import TextEncoder
+
+    encoder, plain, draws = TextEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name)), np.random.default_rng(4)
+    whole, asked = encoder._later.encode, []
+    for pieces in (encoder._first, encoder._later):
+        pieces.encode = lambda text: asked.append(text) or whole(text)
+    # Made-up words.
+    marks = ["", ",", "!!", "$$$", ").", "..."]
+    words = ["".join(draws.choice([*"abcÀÉßéñüÿªµ"], n)) + draws.choice(marks) for n in draws.integers(1, 9, 3000)]
+    ids = np.frombuffer(encoder.encode(" ".join(words)), "<u4").tolist()
+    assert ids == plain.encode(" ".join(words), add_special_tokens=False).ids
+    assert set(asked) <= set(marks)
